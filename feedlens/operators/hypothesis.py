@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from feedlens.functions.stats import normal_two_sided, student_t_two_sided
 from feedlens.operators.ranking import running_total
 
-_NULL = F.lit(None).cast("double")
+
+def _null():
+    return F.lit(None).cast("double")
 
 
 def two_sample_moments(
@@ -60,10 +62,10 @@ def welch_from_moments(m: DataFrame, alpha: float = 0.05) -> DataFrame:
         | (F.col("n_b") < 2)
         | ((F.col("var_a") == 0) & (F.col("var_b") == 0))
     )
-    t = F.when(undefined, _NULL).otherwise(
+    t = F.when(undefined, _null()).otherwise(
         (F.col("mean_a") - F.col("mean_b")) / F.sqrt(e_a + e_b)
     )
-    dof = F.when(undefined, _NULL).otherwise(
+    dof = F.when(undefined, _null()).otherwise(
         F.pow(e_a + e_b, 2)
         / (F.pow(e_a, 2) / (F.col("n_a") - 1) + F.pow(e_b, 2) / (F.col("n_b") - 1))
     )
@@ -81,11 +83,11 @@ def student_from_moments(m: DataFrame, alpha: float = 0.05) -> DataFrame:
     dof = (F.col("n_a") + F.col("n_b") - 2).cast("double")
     s2 = (spread("n_a", "var_a") + spread("n_b", "var_b")) / dof
     undefined = (dof < 1) | (s2 == 0) | (F.col("n_a") < 1) | (F.col("n_b") < 1)
-    t = F.when(undefined, _NULL).otherwise(
+    t = F.when(undefined, _null()).otherwise(
         (F.col("mean_a") - F.col("mean_b"))
         / F.sqrt(s2 * (F.lit(1.0) / F.col("n_a") + F.lit(1.0) / F.col("n_b")))
     )
-    out = m.withColumn("t", t).withColumn("df", F.when(undefined, _NULL).otherwise(dof))
+    out = m.withColumn("t", t).withColumn("df", F.when(undefined, _null()).otherwise(dof))
     out = out.withColumn("p_value", student_t_two_sided("t", "df"))
     return out.withColumn("reject", _decide(F.col("p_value"), alpha))
 
@@ -161,8 +163,8 @@ def mann_whitney(
     u1 = F.col("_r1") - na * (na + 1) / 2
     var = na * nb / 12 * (total + 1 - F.col("_ties") / (total * (total - 1)))
     empty = (na < 1) | (nb < 1)
-    sd = F.when(empty, _NULL).otherwise(F.sqrt(var))
-    z = F.when(sd.isNull() | (sd <= 0), _NULL).otherwise(
+    sd = F.when(empty, _null()).otherwise(F.sqrt(var))
+    z = F.when(sd.isNull() | (sd <= 0), _null()).otherwise(
         (F.abs(u1 - na * nb / 2) - 0.5) / sd
     )
     out = sums.select(
@@ -198,12 +200,12 @@ def fdr_adjust(
         "p_adjusted", F.least(F.lit(1.0), F.min(scaled).over(tail))
     ).drop("_m", "_j")
     adjusted = adjusted.withColumn("reject", _decide(F.col("p_adjusted"), alpha))
-    nulls = untested.withColumn("p_adjusted", _NULL).withColumn("reject", F.lit(False))
+    nulls = untested.withColumn("p_adjusted", _null()).withColumn("reject", F.lit(False))
     if "reject" in df.columns:
         adjusted = adjusted.drop("reject").withColumn(
             "reject", _decide(F.col("p_adjusted"), alpha)
         )
-        nulls = untested.drop("reject").withColumn("p_adjusted", _NULL).withColumn(
+        nulls = untested.drop("reject").withColumn("p_adjusted", _null()).withColumn(
             "reject", F.lit(False)
         )
     return adjusted.unionByName(nulls)

@@ -120,3 +120,27 @@ def running_total(
     for a in amount_cols:
         joined = joined.withColumn(f"{a}_cum", F.col(f"_o_{a}") + F.sum(a).over(inside))
     return joined.drop("_range", *[f"_o_{a}" for a in amount_cols])
+
+
+def dense_index(df: DataFrame, by: list[str], order_col: str, ranges: int = 64) -> DataFrame:
+    """Adds ``_idx``: positions 0..n-1 of the rows of each ``by`` group in
+    ascending ``order_col`` (unique within a group).
+
+    Rows are cut into value ranges at sampled cut points; each (group, range)
+    is numbered on its own and shifted by the sizes of the group's earlier
+    ranges (a table of groups x ranges rows, broadcast back), so no task
+    numbers a whole group.
+    """
+    bounds = range_bounds(df, order_col, ranges)
+    tagged = df.withColumn("_range", range_id(order_col, bounds))
+    sizes = tagged.groupBy(*by, "_range").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        *by, "_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset")
+    )
+    inside = Window.partitionBy(*by, "_range").orderBy(order_col)
+    return (
+        tagged.join(F.broadcast(offsets), [*by, "_range"])
+        .withColumn("_idx", (F.col("_offset") + F.row_number().over(inside) - 1).cast("long"))
+        .drop("_range", "_offset")
+    )
