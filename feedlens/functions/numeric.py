@@ -36,12 +36,13 @@ def decimal_text(c, max_decimals: int = 2) -> Column:
 
     Keeps at least one decimal (98.0, 101.53, 0.5) and prints NULL as 'null'.
     """
-    fixed = F.format_string(f"%.{max_decimals}f", _col(c).cast("double"))
+    value = _col(c).cast("double")
+    fixed = F.format_string(f"%.{max_decimals}f", value)
     trimmed = F.regexp_replace(fixed, r"0+$", "")
     shortest = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(
         trimmed
     )
-    return F.coalesce(shortest, F.lit("null"))
+    return F.when(value.isNull(), F.lit("null")).otherwise(shortest)
 
 
 def integer_text(c) -> Column:

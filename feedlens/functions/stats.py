@@ -48,7 +48,8 @@ def student_t_two_sided(t, df) -> Column:
     t, df = _col(t), _col(df)
     x = df / (df + t * t)
     p = regularized_beta(x, df / F.lit(2.0), F.lit(0.5))
-    return F.when(t.isNull() | df.isNull() | (df <= 0), F.lit(None).cast("double")).otherwise(
+    undefined = t.isNull() | df.isNull() | (df <= 0) | p.isNull()
+    return F.when(undefined, F.lit(None).cast("double")).otherwise(
         F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0))
     )
 
@@ -56,4 +57,7 @@ def student_t_two_sided(t, df) -> Column:
 def normal_two_sided(z) -> Column:
     """``min(1, 2 * P(Z >= z))`` for a standard normal Z; ``erfc(z / sqrt 2)``."""
     z = _col(z)
-    return F.least(F.lit(1.0), erfc(z / F.lit(math.sqrt(2.0))))
+    # ``least`` skips NULLs, so an undefined z must stay NULL explicitly.
+    return F.when(z.isNull(), F.lit(None).cast("double")).otherwise(
+        F.least(F.lit(1.0), erfc(z / F.lit(math.sqrt(2.0))))
+    )

@@ -161,8 +161,12 @@ def mann_whitney(
     na, nb = F.col("_na"), F.col("_nb")
     total = na + nb
     u1 = F.col("_r1") - na * (na + 1) / 2
-    var = na * nb / 12 * (total + 1 - F.col("_ties") / (total * (total - 1)))
-    empty = (na < 1) | (nb < 1)
+    # Tie-corrected variance as one fraction; its numerator is exactly 0 when
+    # every value is tied, so the test is undefined rather than float residue.
+    spread = (total + 1) * total * (total - 1)
+    numerator = spread - F.col("_ties")
+    var = na * nb * numerator / (12 * total * (total - 1))
+    empty = (na < 1) | (nb < 1) | (numerator <= spread * F.lit(1e-12))
     sd = F.when(empty, _null()).otherwise(F.sqrt(var))
     z = F.when(sd.isNull() | (sd <= 0), _null()).otherwise(
         (F.abs(u1 - na * nb / 2) - 0.5) / sd
