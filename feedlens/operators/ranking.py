@@ -1,14 +1,14 @@
 """Exact order statistics and running totals without one task seeing all rows.
 
-Two building blocks:
+Building blocks:
 
 - :func:`order_statistics` compresses a column to (value, count) pairs per
   group before ranking. Metric values such as CTRs repeat heavily, so the
-  window that ranks them sees distinct values, not rows.
-- :func:`running_total` computes a cumulative sum over a global order in
-  parallel: values are cut into ranges at bounded sampled boundaries, each
-  range is summed on its own, and the per-range offsets (one row per range)
-  are broadcast back.
+  ranking sees distinct values, not rows.
+- :func:`running_total` and :func:`dense_index` compute cumulative sums and
+  positions over a global order in parallel: values are cut into ranges at a
+  bounded number of sampled cut points, each range is processed on its own,
+  and the per-range offsets (one row per group and range) are joined back.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ def order_statistics(
     keys: list[str],
     value: str,
     positions: dict[str, Callable[[Column], Column]],
+    ranges: int = 16,
 ) -> DataFrame:
     """Values at zero-based sorted positions of ``value`` within each key group.
 
@@ -31,16 +32,33 @@ def order_statistics(
     count ``n`` giving a zero-based index; an index outside 0..n-1 gives NULL.
     Output: ``keys``, ``n`` and one column per position. Groups with no
     non-null value are absent.
+
+    Rows are first reduced to (keys, value, count). The running count is then
+    computed per (keys, value range), with ranges cut at sampled quantiles of
+    the value and stitched by per-range offsets, so no task orders all
+    distinct values of a group.
     """
     counted = (
         df.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    spec = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    running = spec.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumn("_cum", F.sum("_c").over(running)).withColumn(
-        "_n", F.sum("_c").over(spec)
+    bounds = range_bounds(counted, value, ranges)
+    tagged = counted.withColumn("_range", range_id(value, bounds))
+    sizes = tagged.groupBy(*keys, "_range").agg(F.sum("_c").alias("_size"))
+    group = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        *keys,
+        "_range",
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_size").over(group).alias("_n"),
+    )
+    running = Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = tagged.join(offsets, [*keys, "_range"]).withColumn(
+        "_cum", F.col("_offset") + F.sum("_c").over(running)
     )
     aggs = [F.max("_n").alias("n")]
     for name, fn in positions.items():
@@ -140,7 +158,7 @@ def dense_index(df: DataFrame, by: list[str], order_col: str, ranges: int = 64)
     )
     inside = Window.partitionBy(*by, "_range").orderBy(order_col)
     return (
-        tagged.join(F.broadcast(offsets), [*by, "_range"])
+        tagged.join(offsets, [*by, "_range"])
         .withColumn("_idx", (F.col("_offset") + F.row_number().over(inside) - 1).cast("long"))
         .drop("_range", "_offset")
     )

@@ -94,8 +94,14 @@ def daily_slice_etl(
     return read_slices(spark, path).where(F.col("event_date") == F.lit(day))
 
 
+# Part of the progress key: a change to how slices are computed starts a
+# fresh progress record instead of trusting days finished by older code.
+SLICE_LOGIC_VERSION = 1
+
+
 def _progress_path(path: str, start, end) -> str:
-    key = hashlib.sha1(f"{as_date(start)}:{as_date(end)}".encode()).hexdigest()[:12]
+    text = f"{as_date(start)}:{as_date(end)}:v{SLICE_LOGIC_VERSION}"
+    key = hashlib.sha1(text.encode()).hexdigest()[:12]
     return f"{path}/_progress/{key}"
 
 

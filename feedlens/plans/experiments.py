@@ -474,28 +474,31 @@ def plan_units(feed: DataFrame, plan: DataFrame) -> DataFrame:
     """Units of every planned test: (test_id, exp_group, user_id) with likes,
     views and CTR over that test's window and its two groups.
 
-    The plan is a small fixed table (one row per planned test). Its overall
-    date span becomes a scan filter; its rows are broadcast and joined to the
-    events by group and day, so all tests share one scan of the events.
+    The plan is expanded to one row per (test, group, day) of its windows, a
+    table bounded by tests x window days, and joined to the events on
+    (group, day); adaptive execution broadcasts it when small, and the join
+    stays an ordinary hash join otherwise. All tests share one scan, filtered
+    to the plan's overall span.
     """
     span = plan.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).first()
     if span is None or span["lo"] is None:
         rows = feed.limit(0)
     else:
         rows = feed.where(in_days("event_time", span["lo"], span["hi"]))
-    sides = plan.select(
-        "test_id",
-        "start_date",
-        "end_date",
-        F.explode(F.array("control_group", "treatment_group")).alias("_group"),
-    ).distinct()
+    plan_days = (
+        plan.select(
+            "test_id",
+            F.explode(F.array("control_group", "treatment_group")).alias("exp_group"),
+            "start_date",
+            "end_date",
+        )
+        .select("test_id", "exp_group", F.explode(F.sequence("start_date", "end_date")).alias("_day"))
+        .distinct()
+    )
     rows = rows.select("exp_group", "user_id", "action", utc_date("event_time").alias("_day"))
-    joined = rows.join(
-        F.broadcast(sides),
-        (rows["exp_group"] == sides["_group"])
-        & (rows["_day"] >= sides["start_date"])
-        & (rows["_day"] <= sides["end_date"]),
-    ).select("test_id", "exp_group", "user_id", "action")
+    joined = rows.join(plan_days, ["exp_group", "_day"]).select(
+        "test_id", "exp_group", "user_id", "action"
+    )
     return (
         joined.groupBy("test_id", "exp_group", "user_id")
         .agg(
