@@ -105,7 +105,7 @@ def group_daily(feed: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_dau(feed: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_daily_dau(feed: DataFrame, rsd: float = 0.0075) -> DataFrame:
     """Per UTC day: DAU by HyperLogLog++ (relative standard deviation ``rsd``)
     with exact views and likes. Sketches merge map-side, so the shuffle holds
     one fixed-size sketch per day and partition instead of user ids."""

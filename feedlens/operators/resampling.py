@@ -143,7 +143,10 @@ def resampled_draws(
         _draw_indices(seed, size), "replicate int, exp_group int, _idx long"
     )
     indexed = dense_index(pool, ["exp_group"], "user_id")
-    return draws.join(indexed, ["exp_group", "_idx"]).drop("_idx")
+    # The optimizer sizes the draws by their tiny request table, not by the
+    # replicates x size rows they become, and would broadcast them. Pin a
+    # shuffled hash join that builds on the units side of each partition.
+    return draws.join(indexed.hint("shuffle_hash"), ["exp_group", "_idx"]).drop("_idx")
 
 
 def aa_resampled_tests(
