@@ -524,7 +524,9 @@ def experiment_units_snapshot(
     )
     overwrite_partitions(units, path, ["test_id"])
     stored = spark.read.parquet(path)
-    return stored.select("test_id", "exp_group", "user_id", "likes", "views", "ctr")
+    return stored.select(
+        F.col("test_id").cast("long"), "exp_group", "user_id", "likes", "views", "ctr"
+    )
 
 
 EXPERIMENT_UNITS_SNAPSHOT_SQL = f"""
