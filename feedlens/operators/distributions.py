@@ -78,16 +78,17 @@ def _whiskers(df: DataFrame, value: str, by: list[str], quartiles: DataFrame) ->
         .groupBy(*by, F.col(value).cast("double").alias("_v"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    # One row per group; adaptive execution broadcasts it when it is small.
+    # One row per output group (the summary itself); a shuffle join on a few
+    # group keys would put whole groups in single tasks.
     q = quartiles.withColumn("iqr", F.col("q3") - F.col("q1"))
-    joined = counted.join(q, by)
+    joined = counted.join(F.broadcast(q), by)
     low_fence = F.col("q1") - F.lit(1.5) * F.col("iqr")
     high_fence = F.col("q3") + F.lit(1.5) * F.col("iqr")
     w = joined.groupBy(*by).agg(
         F.min(F.when(F.col("_v") >= low_fence, F.col("_v"))).alias("whisker_low"),
         F.max(F.when(F.col("_v") <= high_fence, F.col("_v"))).alias("whisker_high"),
     )
-    beyond = joined.join(w, by).groupBy(*by).agg(
+    beyond = joined.join(F.broadcast(w), by).groupBy(*by).agg(
         F.coalesce(
             F.sum(
                 F.when(

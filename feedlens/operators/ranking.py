@@ -57,7 +57,8 @@ def order_statistics(
     running = Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    ranked = tagged.join(offsets, [*keys, "_range"]).withColumn(
+    # One row per (group, range): output groups x ``ranges`` rows.
+    ranked = tagged.join(F.broadcast(offsets), [*keys, "_range"]).withColumn(
         "_cum", F.col("_offset") + F.sum("_c").over(running)
     )
     aggs = [F.max("_n").alias("n")]
@@ -157,8 +158,9 @@ def dense_index(df: DataFrame, by: list[str], order_col: str, ranges: int = 64)
         *by, "_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset")
     )
     inside = Window.partitionBy(*by, "_range").orderBy(order_col)
+    # One row per (group, range): groups x ``ranges`` rows.
     return (
-        tagged.join(offsets, [*by, "_range"])
+        tagged.join(F.broadcast(offsets), [*by, "_range"])
         .withColumn("_idx", (F.col("_offset") + F.row_number().over(inside) - 1).cast("long"))
         .drop("_range", "_offset")
     )

@@ -153,13 +153,14 @@ def global_ctr(units: DataFrame) -> DataFrame:
 def smoothed_ctr(units: DataFrame, alpha: float = 5.0) -> DataFrame:
     """CTR smoothed toward the unit's own group's global CTR g:
     ``(likes + alpha * g) / (views + alpha)``."""
-    # One row per experiment group; adaptive execution broadcasts it.
+    # One row per experiment group (a design constant, a handful of groups);
+    # a shuffle join on so few keys would put whole groups in single tasks.
     g = global_ctr(units).select("exp_group", F.col("global_ctr").alias("_g"))
     smoothed = (F.col("likes") + F.lit(float(alpha)) * F.col("_g")) / (
         F.col("views") + F.lit(float(alpha))
     )
     return (
-        units.join(g, "exp_group", "left")
+        units.join(F.broadcast(g), "exp_group", "left")
         .withColumn("smoothed_ctr", smoothed.cast("double"))
         .drop("_g")
     )

@@ -470,15 +470,23 @@ FROM ({body}) x
 LINEARIZATION_REPORT_SQL = _linearization_sql()
 
 
+# Largest expanded plan (test x group x day rows) that is broadcast; beyond it
+# the events are salted so no (group, day) key lands in a single task.
+PLAN_BROADCAST_ROWS = 200_000
+PLAN_SALT = 64
+
+
 def plan_units(feed: DataFrame, plan: DataFrame) -> DataFrame:
     """Units of every planned test: (test_id, exp_group, user_id) with likes,
     views and CTR over that test's window and its two groups.
 
-    The plan is expanded to one row per (test, group, day) of its windows, a
-    table bounded by tests x window days, and joined to the events on
-    (group, day); adaptive execution broadcasts it when small, and the join
-    stays an ordinary hash join otherwise. All tests share one scan, filtered
-    to the plan's overall span.
+    The plan is expanded to one row per (test, group, day) of its windows and
+    joined to the events on (group, day). A handful of groups and days would
+    make a shuffle join put whole groups in single tasks, so the expanded
+    plan is counted (it is tiny) and broadcast when within
+    ``PLAN_BROADCAST_ROWS``; a larger plan is replicated over ``PLAN_SALT``
+    salt values and the events spread by a hash of the user. All tests share
+    one scan, filtered to the plan's overall span.
     """
     span = plan.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).first()
     if span is None or span["lo"] is None:
@@ -496,11 +504,17 @@ def plan_units(feed: DataFrame, plan: DataFrame) -> DataFrame:
         .distinct()
     )
     rows = rows.select("exp_group", "user_id", "action", utc_date("event_time").alias("_day"))
-    joined = rows.join(plan_days, ["exp_group", "_day"]).select(
-        "test_id", "exp_group", "user_id", "action"
-    )
+    if plan_days.count() <= PLAN_BROADCAST_ROWS:
+        joined = rows.join(F.broadcast(plan_days), ["exp_group", "_day"])
+    else:
+        salted_plan = plan_days.select(
+            "*", F.explode(F.sequence(F.lit(0), F.lit(PLAN_SALT - 1))).alias("_salt")
+        )
+        salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64("user_id"), F.lit(PLAN_SALT)))
+        joined = salted_rows.join(salted_plan, ["exp_group", "_day", "_salt"])
     return (
-        joined.groupBy("test_id", "exp_group", "user_id")
+        joined.select("test_id", "exp_group", "user_id", "action")
+        .groupBy("test_id", "exp_group", "user_id")
         .agg(
             F.count_if(F.col("action") == "like").cast("long").alias("likes"),
             F.count_if(F.col("action") == "view").cast("long").alias("views"),
@@ -552,6 +566,7 @@ def planned_tests_report(
     plan = read_plan(spark, source_dir)
     units = plan_units(read_feed(spark, source_dir), plan)
     info = plan.select("test_id", "test_name", "kind", "metric", "control_group", "treatment_group")
+    # One row per planned test (plan_units has checked the plan is small).
     tagged = units.join(F.broadcast(info), "test_id")
     control_totals = (
         tagged.where(F.col("exp_group") == F.col("control_group"))
