@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.stats import normal_two_sided, student_t_two_sided
+from feedlens.functions.stats import erfc, normal_two_sided, student_t_two_sided
 from feedlens.operators.ranking import running_total
 
 
@@ -218,3 +218,26 @@ def fdr_adjust(
 def significance(df: DataFrame, p_col: str = "p_value", alpha: float = 0.05) -> DataFrame:
     """Adds ``reject`` = p below alpha (false when p is NULL)."""
     return df.withColumn("reject", _decide(F.col(p_col), alpha))
+
+
+def sample_ratio_test(
+    counts: DataFrame, alpha: float = 0.001, share_a: float = 0.5
+) -> DataFrame:
+    """Chi-square test (1 degree of freedom) that ``n_a`` and ``n_b`` match a
+    planned split with share ``share_a`` for side a.
+
+    Adds chi2, p_value and mismatch (p below ``alpha``, a strict level as is
+    usual for this guard). P(chi2_1 > x) = erfc(sqrt(x / 2)).
+    """
+    total = F.col("n_a") + F.col("n_b")
+    exp_a = total * F.lit(float(share_a))
+    exp_b = total * F.lit(1.0 - float(share_a))
+    chi2 = F.when(
+        total > 0,
+        F.pow(F.col("n_a") - exp_a, 2) / exp_a + F.pow(F.col("n_b") - exp_b, 2) / exp_b,
+    )
+    out = counts.withColumn("chi2", chi2.cast("double"))
+    p = F.when(F.col("chi2").isNull(), _null()).otherwise(
+        F.least(F.lit(1.0), erfc(F.sqrt(F.col("chi2") / F.lit(2.0))))
+    )
+    return out.withColumn("p_value", p).withColumn("mismatch", _decide(F.col("p_value"), alpha))

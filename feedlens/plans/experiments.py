@@ -660,3 +660,47 @@ SELECT exp_group, {Q.utc_day('event_time')} AS event_date,
   CAST(count(*) FILTER (WHERE action = 'like') AS DOUBLE) / NULLIF(count(*) FILTER (WHERE action = 'view'), 0) AS ctr
 FROM feed_actions GROUP BY 1, 2
 """
+
+
+def sample_ratio_check(spark: SparkSession, source_dir: str, alpha: float = 0.001) -> DataFrame:
+    """Sample-ratio check of every planned test: do the units of control and
+    treatment in the test's window match an even split? A mismatch points to
+    broken assignment or logging, and the test's verdict should not be trusted.
+    """
+    plan = read_plan(spark, source_dir)
+    units = plan_units(read_feed(spark, source_dir), plan)
+    info = plan.select("test_id", "test_name", "control_group", "treatment_group")
+    # One row per planned test.
+    tagged = units.join(F.broadcast(info), "test_id")
+    counts = tagged.groupBy("test_id").agg(
+        F.count_if(F.col("exp_group") == F.col("control_group")).alias("n_a"),
+        F.count_if(F.col("exp_group") == F.col("treatment_group")).alias("n_b"),
+    )
+    tested = hypothesis.sample_ratio_test(counts, alpha)
+    return info.join(tested, "test_id", "left").select(
+        "test_id",
+        "test_name",
+        F.coalesce("n_a", F.lit(0)).alias("n_control"),
+        F.coalesce("n_b", F.lit(0)).alias("n_treatment"),
+        "chi2",
+        "p_value",
+        F.coalesce("mismatch", F.lit(False)).alias("mismatch"),
+    )
+
+
+SAMPLE_RATIO_CHECK_SQL = f"""
+WITH u AS ({EXPERIMENT_UNITS_SNAPSHOT_SQL}),
+c AS (
+  SELECT p.test_id, p.test_name,
+    CAST(count(u.user_id) FILTER (WHERE u.exp_group = p.control_group) AS BIGINT) AS n_control,
+    CAST(count(u.user_id) FILTER (WHERE u.exp_group = p.treatment_group) AS BIGINT) AS n_treatment
+  FROM experiment_plan p LEFT JOIN u USING (test_id) GROUP BY p.test_id, p.test_name
+), x AS (
+  SELECT *, CASE WHEN n_control + n_treatment > 0 THEN
+      pow(n_control - (n_control + n_treatment) / 2.0, 2) / ((n_control + n_treatment) / 2.0)
+      + pow(n_treatment - (n_control + n_treatment) / 2.0, 2) / ((n_control + n_treatment) / 2.0)
+    END AS chi2
+  FROM c
+)
+SELECT *, {Q.normal_p('sqrt(chi2)')} AS p_value, coalesce({Q.normal_p('sqrt(chi2)')} < 0.001, false) AS mismatch FROM x
+"""
