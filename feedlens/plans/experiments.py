@@ -537,9 +537,12 @@ def experiment_units_snapshot(
         "test_id", "exp_group", "user_id", "likes", "views", "ctr"
     )
     overwrite_partitions(units, path, ["test_id"])
-    stored = spark.read.parquet(path)
-    return stored.select(
-        F.col("test_id").cast("long"), "exp_group", "user_id", "likes", "views", "ctr"
+    stored = spark.read.parquet(path).withColumn("test_id", F.col("test_id").cast("long"))
+    # Only tests of the current plan: partitions of tests dropped from the
+    # plan since an earlier run stay on disk but are not part of the answer.
+    current = plan.select("test_id").distinct()
+    return stored.join(current, "test_id", "left_semi").select(
+        "test_id", "exp_group", "user_id", "likes", "views", "ctr"
     )
 
 

@@ -13,8 +13,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, ``spark.checkpoint.dir``.
 
     On a cluster this folder is set by the deployment and is visible to every
-    executor. When it is unset (a local test session), a fresh folder is made
-    and registered, so ``DataFrame.checkpoint()`` works either way.
+    executor; when it is unset there, this raises. Only a local-mode session
+    (tests) gets a fresh folder made and registered for it.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
@@ -27,9 +27,13 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder shared by all executors; "
+            "feedlens keeps its tables and checkpoints there"
+        )
     local = tempfile.mkdtemp(prefix="feedlens-checkpoints-")
     sc.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
     return local
 
 
