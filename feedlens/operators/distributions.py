@@ -13,16 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.numeric import ratio
+from feedlens.operators.frames import with_single_row
 from feedlens.operators.ranking import interpolated_quantiles
 
 
-def _with_constant(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a single-row frame to every row (broadcast)."""
-    return df.withColumn("_one", F.lit(1)).join(
-        F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one"
-    ).drop("_one")
-
-
 def histogram(df: DataFrame, value: str, bins: int, by: Iterable[str] = ()) -> DataFrame:
     """Equal-width counts of non-null ``value`` per ``by`` key and bin.
 
@@ -36,22 +30,25 @@ def histogram(df: DataFrame, value: str, bins: int, by: Iterable[str] = ()) -> D
         F.min(value).cast("double").alias("_lo"), F.max(value).cast("double").alias("_hi")
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
     pos = F.floor((F.col(value) - F.col("_lo")) / F.col("_w")).cast("int")
-    binned = _with_constant(present, edges).select(
+    binned = with_single_row(present, edges).select(
         *by,
         F.when(F.col("_hi") == F.col("_lo"), F.lit(0))
         .otherwise(F.least(pos, F.lit(bins - 1)))
         .alias("bin"),
     )
     counts = binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("units"))
-    keys = present.select(*by).distinct() if by else present.limit(1).select()
-    frame = keys.select(*by, F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    if by:
+        keys = present.select(*by).distinct()
+        frame = keys.select(*by, F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    else:
+        frame = edges.select(F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     # Keys may be NULL (a segment of users without the attribute): match null-safely.
     c = counts.select(*[F.col(k).alias(f"_c_{k}") for k in by], F.col("bin").alias("_c_bin"), "units")
     cond = F.col("bin") == F.col("_c_bin")
     for k in by:
         cond = cond & F.col(k).eqNullSafe(F.col(f"_c_{k}"))
     filled = frame.join(c, cond, "left")
-    return _with_constant(filled, edges).select(
+    return with_single_row(filled, edges).select(
         *by,
         "bin",
         (F.col("_lo") + F.col("bin") * F.col("_w")).alias("bin_start"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.dates import as_date, in_days, utc_date
 from feedlens.functions.numeric import percent, ratio, round_half_even
+from feedlens.operators.frames import with_single_row
 from feedlens.operators.ranking import interpolated_quantiles
 
 
@@ -17,13 +18,6 @@ def _is(action: str):
     return F.col("action") == action
 
 
-def one_row_pair(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Columns of two single-row frames side by side (joined on a constant)."""
-    return left.withColumn("_one", F.lit(1)).join(
-        F.broadcast(right.withColumn("_one", F.lit(1))), "_one"
-    ).drop("_one")
-
-
 def feed_day_over_day(feed: DataFrame, run_date) -> DataFrame:
     """Yesterday's DAU, likes, views and CTR in percent, each also as a percent
     of the day before (100 = flat). The CTR ratio divides yesterday's rounded
@@ -168,7 +162,7 @@ def involvement_summary(involvement: DataFrame) -> DataFrame:
         F.count_if(F.col("involvement") == 1.0).alias("superactive"),
     )
     median = interpolated_quantiles(involvement, [], "involvement", {"median": 0.5})
-    return one_row_pair(counts, median.select("median")).select(
+    return with_single_row(counts, median.select("median")).select(
         "all_users",
         "superactive",
         percent("superactive", "all_users").alias("superactive_pct"),

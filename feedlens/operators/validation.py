@@ -1,13 +1,18 @@
 """Row validation with a quarantine for rejected rows.
 
 Each row gets a ``reason`` (NULL when clean). The checked rows are written in
-one job to a table partitioned by ``status`` ('clean' or 'quarantine'): the
-clean feed and the quarantine are two partitions of one write, so the events
-are scanned once. Clean and rejected rows together are exactly the input.
+one job to a table partitioned by run and ``status`` ('clean' or
+'quarantine'): the clean feed and the quarantine are two partitions of one
+write, so the events are scanned once. Each run appends under its own run id,
+so no earlier output is removed. Clean and rejected rows together are
+exactly the input.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,26 +39,47 @@ def check_messages(messages: DataFrame) -> DataFrame:
     return messages.withColumn("reason", reason)
 
 
-def write_checked(checked: DataFrame, path: str) -> None:
-    """Write clean and rejected rows in one pass, partitioned by status."""
+def new_run_id() -> str:
+    """A fresh, time-ordered identifier for one validation run."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def write_checked(checked: DataFrame, path: str, run_id: str) -> None:
+    """Write clean and rejected rows in one pass, appended under
+    ``run=<run_id>/status=clean|quarantine``; earlier runs stay untouched."""
     status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+    (
+        checked.withColumn("status", status)
+        .withColumn("run", F.lit(run_id))
+        .write.mode("append")
+        .partitionBy("run", "status")
+        .parquet(path)
+    )
 
 
 _SCHEMAS = {"feed": FEED_SCHEMA, "messages": MESSAGE_SCHEMA}
 
 
-def read_clean(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """The clean rows, under the table's declared schema."""
+def _run(spark: SparkSession, path: str, run_id: str) -> DataFrame:
+    return spark.read.parquet(path).where(F.col("run") == run_id)
+
+
+def read_clean(spark: SparkSession, path: str, kind: str, run_id: str) -> DataFrame:
+    """The clean rows of one run, under the table's declared schema."""
     schema = _SCHEMAS[kind]
-    return spark.read.parquet(path).where(F.col("status") == "clean").select(*schema.fieldNames())
+    return (
+        _run(spark, path, run_id)
+        .where(F.col("status") == "clean")
+        .select(*schema.fieldNames())
+    )
 
 
-def read_rejected(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """The quarantined rows with their reason."""
+def read_rejected(spark: SparkSession, path: str, kind: str, run_id: str) -> DataFrame:
+    """The quarantined rows of one run with their reason."""
     schema = _SCHEMAS[kind]
     return (
-        spark.read.parquet(path)
+        _run(spark, path, run_id)
         .where(F.col("status") == "quarantine")
         .select(*schema.fieldNames(), "reason")
     )

@@ -24,6 +24,7 @@ from feedlens.sources.schemas import SLICE_SCHEMA
 from feedlens.sources.tables import (
     ensure_slice_table,
     overwrite_partitions,
+    path_exists,
     read_slices,
 )
 
@@ -106,9 +107,7 @@ def _progress_path(path: str, start, end) -> str:
 
 
 def _finished_days(spark: SparkSession, progress: str) -> set[dt.date]:
-    from feedlens.sources.tables import _has_data
-
-    if not _has_data(spark, progress):
+    if not path_exists(spark, progress):
         return set()
     # One row per finished day of the range: bounded by the range length.
     return {r["day"] for r in spark.read.parquet(progress).select("day").collect()}
@@ -154,10 +153,8 @@ def _cutoff_path(path: str) -> str:
 
 def recorded_cutoff(spark: SparkSession, path: str):
     """The cutoff reached by the previous refresh of the table, or None."""
-    from feedlens.sources.tables import _has_data
-
     state = _cutoff_path(path)
-    if not _has_data(spark, state):
+    if not path_exists(spark, state):
         return None
     row = spark.read.parquet(state).agg(F.max("cutoff").alias("c")).first()
     return row["c"] if row else None
@@ -240,19 +237,23 @@ def write_daily_partition(slices: DataFrame, table: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
-    """Validate feed rows; write clean and rejected rows; return the rejected."""
-    path = table or table_location(spark, source_dir, "feed_validated")
+    """Validate feed rows; write the clean feed and the quarantine as one run
+    of the validated table; return this run's rejected rows with reasons."""
+    path = table or table_location(spark, source_dir, "feed_checked")
+    run_id = validation.new_run_id()
     checked = validation.check_feed(read_feed(spark, source_dir).drop("event_date"))
-    validation.write_checked(checked, path)
-    return validation.read_rejected(spark, path, "feed")
+    validation.write_checked(checked, path, run_id)
+    return validation.read_rejected(spark, path, "feed", run_id)
 
 
 def message_quarantine(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
-    """Validate message rows; write clean and rejected rows; return the rejected."""
-    path = table or table_location(spark, source_dir, "messages_validated")
+    """Validate message rows; write clean messages and the quarantine as one
+    run of the validated table; return this run's rejected rows."""
+    path = table or table_location(spark, source_dir, "messages_checked")
+    run_id = validation.new_run_id()
     checked = validation.check_messages(read_messages(spark, source_dir).drop("event_date"))
-    validation.write_checked(checked, path)
-    return validation.read_rejected(spark, path, "messages")
+    validation.write_checked(checked, path, run_id)
+    return validation.read_rejected(spark, path, "messages", run_id)
 
 
 # Reference SQL (DuckDB) for the per-user and slice tables.

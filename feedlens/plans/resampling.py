@@ -10,10 +10,10 @@ from feedlens.operators import distributions as D
 from feedlens.operators import hypothesis
 from feedlens.operators import resampling as R
 from feedlens.operators import units as U
+from feedlens.operators.validation import new_run_id
 from feedlens.plans.experiments import AA_END, AA_START, AB_END, AB_START
 from feedlens.session import reliable_checkpoint, table_location
 from feedlens.sources.events import read_feed
-from feedlens.sources.tables import overwrite_partitions
 
 SEED = 42
 
@@ -123,15 +123,21 @@ def aa_check(
     """
     feed = read_feed(spark, source_dir)
     units = reliable_checkpoint(U.user_ctr(feed, start_date, end_date, (a, b)))
-    out = report_dir or table_location(spark, source_dir, "aa_check")
+    out = report_dir or table_location(spark, source_dir, "aa_check_runs")
+    run_id = new_run_id()
+
+    def save(df: DataFrame, name: str) -> None:
+        # Each check appends under its own run id; earlier runs stay.
+        df.withColumn("run", F.lit(run_id)).write.mode("append").partitionBy("run").parquet(
+            f"{out}/{name}"
+        )
+
     balance = U.split_balance(feed, start_date, end_date, (a, b))
-    U.group_sizes(units).write.mode("overwrite").parquet(f"{out}/group_sizes")
-    balance.write.mode("overwrite").parquet(f"{out}/split_balance")
-    U.balance_difference(balance, a, b, "country").write.mode("overwrite").parquet(
-        f"{out}/balance_difference"
-    )
+    save(U.group_sizes(units), "group_sizes")
+    save(balance, "split_balance")
+    save(U.balance_difference(balance, a, b, "country"), "balance_difference")
     pvalues = reliable_checkpoint(R.aa_resampled_tests(units, a, b, replicates, sample_size, seed))
-    D.histogram(pvalues, "p_value", 100).write.mode("overwrite").parquet(f"{out}/pvalue_histogram")
+    save(D.histogram(pvalues, "p_value", 100), "pvalue_histogram")
     rate = R.false_positive_rate(pvalues, alpha, alarm_pct)
     return rate.select(
         F.col("replicates").cast("long"),
@@ -181,7 +187,3 @@ def ab_ctr_report(
     for r in rows[1:]:
         out = out.unionByName(r)
     return hypothesis.significance(out, "p_value", alpha)
-
-
-def persist_units(units: DataFrame, path: str) -> None:
-    overwrite_partitions(units, path, ["test_id"])

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlens.sources.schemas import SLICE_SCHEMA
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -23,7 +24,7 @@ def _has_data(spark: SparkSession, path: str) -> bool:
 
 def ensure_table(spark: SparkSession, path: str, schema, partition_cols: list[str]) -> None:
     """Create an empty partitioned table at ``path`` if nothing is there yet."""
-    if not _has_data(spark, path):
+    if not path_exists(spark, path):
         (
             spark.createDataFrame([], schema)
             .write.mode("append")
