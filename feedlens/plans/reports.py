@@ -78,7 +78,7 @@ def app_series(feed: DataFrame, events: DataFrame, run_date) -> DataFrame:
         },
         "dd.MM.yy",
     )
-    activity = P.activity_daily(sessionize(P.last_week(events, run_date), "reference"))
+    activity = P.activity_daily(sessionize(P.last_week(events, run_date), "dashboard"))
     act = _series(
         activity,
         "activity",

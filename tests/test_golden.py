@@ -118,7 +118,7 @@ SESSION_TIMES = [
 @pytest.mark.parametrize("split", [60, 300, 3600, 86400])
 def test_sessions_both_rules(spark, split):
     ev = _events(spark, SESSION_TIMES)
-    ref = sessionize(ev, "reference", split_seconds=split)
+    ref = sessionize(ev, "dashboard", split_seconds=split)
     daily = {r["event_date"]: r for r in P.activity_daily(ref).collect()}
     assert daily[dt.date(2024, 1, 29)]["sessions"] == 4
     assert daily[dt.date(2024, 1, 29)]["time_in_minutes"] == 5.0

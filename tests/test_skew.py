@@ -32,7 +32,7 @@ def test_hot_user_sessions_match_plain_window(spark):
     ev = spark.createDataFrame(hot + quiet + hot[:50], "user_id long, event_time timestamp").select(
         "user_id", "event_time", F.to_date("event_time").alias("event_date"), F.lit("feed").alias("product")
     )
-    got = sessionize(ev, "reference", split_seconds=300)
+    got = sessionize(ev, "dashboard", split_seconds=300)
     lag = F.lag("event_time").over(Window.partitionBy("user_id", "event_date").orderBy("event_time"))
     gap = F.coalesce((F.unix_seconds("event_time") - F.unix_seconds(lag)) / 60.0, F.lit(0.0))
     plain = ev.select("*", gap.alias("gap_minutes")).withColumn(
