@@ -70,7 +70,9 @@ def dimension_slices(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.slices(read_feed(spark, source_dir), read_messages(spark, source_dir))
 
 
-def _day_slices(spark, source_dir, start, end, inserted_before=None) -> DataFrame:
+def slices_for_days(spark, source_dir, start, end, inserted_before=None) -> DataFrame:
+    """Slice rows of the UTC days start..end, optionally only from rows
+    inserted before ``inserted_before``."""
     feed = read_feed(spark, source_dir, start, end)
     messages = read_messages(spark, source_dir, start, end)
     if inserted_before is not None:
@@ -91,7 +93,7 @@ def daily_slice_etl(
     day = as_date(run_date) - dt.timedelta(days=1)
     path = table or table_location(spark, source_dir, "daily_slices")
     ensure_slice_table(spark, path)
-    overwrite_partitions(_day_slices(spark, source_dir, day, day), path, ["event_date"])
+    overwrite_partitions(slices_for_days(spark, source_dir, day, day), path, ["event_date"])
     return read_slices(spark, path).where(F.col("event_date") == F.lit(day))
 
 
@@ -136,7 +138,7 @@ def daily_slice_backfill(
     todo = [d for d in days_between(start_date, end_date) if d not in done]
     for i in range(0, len(todo), max(1, days_per_job)):
         chunk = todo[i : i + days_per_job]
-        rows = _day_slices(spark, source_dir, chunk[0], chunk[-1]).where(
+        rows = slices_for_days(spark, source_dir, chunk[0], chunk[-1]).where(
             F.col("event_date").isin(chunk)
         )
         overwrite_partitions(rows, path, ["event_date"])
@@ -172,7 +174,7 @@ def rebuild_slices_as_of(
     """Rebuild every day of the span from rows inserted before ``cutoff`` and
     record the cutoff; the starting point of incremental refreshes."""
     ensure_slice_table(spark, path)
-    overwrite_partitions(_day_slices(spark, source_dir, start, end, cutoff), path, ["event_date"])
+    overwrite_partitions(slices_for_days(spark, source_dir, start, end, cutoff), path, ["event_date"])
     record_cutoff(spark, path, cutoff)
 
 

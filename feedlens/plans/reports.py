@@ -17,7 +17,6 @@ from feedlens.functions.numeric import decimal_text, integer_text
 from feedlens.operators import product as P
 from feedlens.operators.sessions import sessionize
 from feedlens.plans import product as PP
-from feedlens.plans import sqltext as Q
 from feedlens.session import table_location
 from feedlens.sources.events import read_feed, read_messages
 from feedlens.sources.tables import overwrite_partitions

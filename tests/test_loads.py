@@ -65,8 +65,8 @@ def test_backfill_keeps_days_outside_the_range(spark, scratch):
 def test_write_partition_replaces_only_its_day(spark, scratch):
     source = data_dir("sf0.01")
     table = os.path.join(scratch, "slices")
-    day = etl._day_slices(spark, source, "2025-04-30", "2025-04-30")
-    other = etl._day_slices(spark, source, "2025-04-29", "2025-04-29")
+    day = etl.slices_for_days(spark, source, "2025-04-30", "2025-04-30")
+    other = etl.slices_for_days(spark, source, "2025-04-29", "2025-04-29")
     tables.ensure_slice_table(spark, table)
     other.unionByName(day).unionByName(day).write.mode("append").partitionBy("event_date").parquet(table)
     once = _rows(etl.write_daily_partition(day, table))
