@@ -154,6 +154,7 @@ def test_involvement_case(spark):
 
 
 def test_slices_case(spark):
+    # Four made-up users with one day of feed actions and messages.
     t = dt.datetime(2024, 1, 30, 12, tzinfo=UTC)
     attrs = {1: (0, 20, "iOS"), 2: (1, 20, "Android"), 3: (1, 30, "Android"), 4: (0, 30, "iOS")}
 

@@ -63,6 +63,7 @@ def test_benjamini_hochberg_properties(spark):
 
 
 def _units(spark, n_per_group=400):
+    # Made-up experiment units: random views and likes for two alike groups.
     rng = np.random.default_rng(7)
     rows = []
     for g in (1, 2):

@@ -12,6 +12,7 @@ from tests.conftest import data_dir
 
 
 def _feed_rows():
+    # A made-up feed row for the test.
     t = dt.datetime(2025, 3, 5, 23, 59, 59, tzinfo=dt.timezone.utc)
     return [(1, 2, "view", t, 0, 30, "Russia", "x", "iOS", "ads", 1, t)]
 
