@@ -386,14 +386,14 @@ LATE_ROW_SLICE_REFRESH_SQL = (
     )
 )
 
-FEED_QUARANTINE_SQL = """
-SELECT *, CASE WHEN user_id IS NULL OR event_time IS NULL THEN 'missing_key' ELSE 'bad_action' END AS reason
+FEED_QUARANTINE_SQL = f"""
+SELECT {Q.FEED_COLUMNS}, CASE WHEN user_id IS NULL OR event_time IS NULL THEN 'missing_key' ELSE 'bad_action' END AS reason
 FROM feed_actions
 WHERE user_id IS NULL OR event_time IS NULL OR action IS NULL OR action NOT IN ('view', 'like')
 """
 
-MESSAGE_QUARANTINE_SQL = """
-SELECT *, CASE WHEN user_id IS NULL OR event_time IS NULL THEN 'missing_key' ELSE 'no_receiver' END AS reason
+MESSAGE_QUARANTINE_SQL = f"""
+SELECT {Q.MESSAGE_COLUMNS}, CASE WHEN user_id IS NULL OR event_time IS NULL THEN 'missing_key' ELSE 'no_receiver' END AS reason
 FROM message_actions
 WHERE user_id IS NULL OR event_time IS NULL OR receiver_id IS NULL
 """

@@ -17,6 +17,21 @@ def utc_day(col: str) -> str:
     return f"CAST(timezone('UTC', {col}) AS DATE)"
 
 
+def naive_utc(col: str) -> str:
+    """A timestamptz column as a naive UTC timestamp, as Spark returns it."""
+    return f"timezone('UTC', {col})"
+
+
+FEED_COLUMNS = (
+    "user_id, post_id, action, timezone('UTC', event_time) AS event_time, gender, age, "
+    "country, city, os, source, exp_group, timezone('UTC', inserted_at) AS inserted_at"
+)
+MESSAGE_COLUMNS = (
+    "user_id, receiver_id, timezone('UTC', event_time) AS event_time, source, exp_group, "
+    "gender, age, country, city, os, timezone('UTC', inserted_at) AS inserted_at"
+)
+
+
 def in_days(col: str, start: str, end: str) -> str:
     """``col`` on a UTC day from ``start`` to ``end``, both included."""
     after = (dt.date.fromisoformat(end) + dt.timedelta(days=1)).isoformat()

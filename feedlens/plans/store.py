@@ -62,12 +62,12 @@ def read_query(
 
 
 READ_FEED_SQL = f"""
-SELECT *, {Q.utc_day('event_time')} AS event_date FROM feed_actions
+SELECT {Q.FEED_COLUMNS}, {Q.utc_day('event_time')} AS event_date FROM feed_actions
 WHERE {Q.in_days('event_time', SPAN_START, SPAN_END)}
 """
 
 READ_MESSAGES_SQL = f"""
-SELECT *, {Q.utc_day('event_time')} AS event_date FROM message_actions
+SELECT {Q.MESSAGE_COLUMNS}, {Q.utc_day('event_time')} AS event_date FROM message_actions
 WHERE {Q.in_days('event_time', SPAN_START, SPAN_END)}
 """
 
