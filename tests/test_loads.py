@@ -126,3 +126,33 @@ def test_feed_stream_survives_a_restart(spark, scratch):
     daily.feed_daily_stream(spark, landing, table, ckpt)
     got = {r["event_date"]: (r["dau"], r["views"], r["likes"]) for r in daily.read_feed_daily(spark, table).collect()}
     assert got == {dt.date(2025, 3, 1): (2, 3, 1), dt.date(2025, 3, 2): (3, 1, 1)}
+
+
+def test_slice_stream_restart_matches_batch_slices(spark, scratch):
+    from feedlens.operators import activity as A
+    from feedlens.sources.events import read_feed, read_messages
+
+    source = data_dir("odd")
+    cuts = ["2025-03-20 00:00:00", "2025-04-15 00:00:00"]
+
+    def land(name, folder, part, lo, hi):
+        rows = read_table(spark, source, name)
+        if lo:
+            rows = rows.where(F.col("inserted_at") >= F.lit(lo).cast("timestamp"))
+        if hi:
+            rows = rows.where(F.col("inserted_at") < F.lit(hi).cast("timestamp"))
+        rows.coalesce(1).write.parquet(os.path.join(scratch, folder, f"part={part}"))
+
+    bounds = [(None, cuts[0]), (cuts[0], cuts[1]), (cuts[1], None)]
+    table, ckpt = os.path.join(scratch, "slices"), os.path.join(scratch, "ckpt")
+    feed_dir, msg_dir = os.path.join(scratch, "feed"), os.path.join(scratch, "messages")
+    for part, (lo, hi) in enumerate(bounds[:2]):
+        land("feed_actions", "feed", part, lo, hi)
+        land("message_actions", "messages", part, lo, hi)
+    daily.slice_stream(spark, feed_dir, msg_dir, table, ckpt)
+    lo, hi = bounds[2]
+    land("feed_actions", "feed", 2, lo, hi)
+    land("message_actions", "messages", 2, lo, hi)
+    daily.slice_stream(spark, feed_dir, msg_dir, table, ckpt)
+    want = A.slices(read_feed(spark, source), read_messages(spark, source))
+    assert _rows(tables.read_slices(spark, table)) == _rows(want.select(*tables.read_slices(spark, table).columns))
