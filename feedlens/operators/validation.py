@@ -1,11 +1,10 @@
 """Row validation with a quarantine for rejected rows.
 
 Each row gets a ``reason`` (NULL when clean). The checked rows are written in
-one job to a table partitioned by run and ``status`` ('clean' or
-'quarantine'): the clean feed and the quarantine are two partitions of one
-write, so the events are scanned once. Each run appends under its own run id,
-so no earlier output is removed. Clean and rejected rows together are
-exactly the input.
+one job under ``status=clean/`` (the clean table) and ``status=quarantine/``
+(the quarantine table), each partitioned by run: two tables from one scan of
+the events. Each run appends under its own run id, so no earlier output is
+removed. Clean and rejected rows together are exactly the input.
 """
 
 from __future__ import annotations
@@ -47,13 +46,13 @@ def new_run_id() -> str:
 
 def write_checked(checked: DataFrame, path: str, run_id: str) -> None:
     """Write clean and rejected rows in one pass, appended under
-    ``run=<run_id>/status=clean|quarantine``; earlier runs stay untouched."""
+    ``status=clean|quarantine/run=<run_id>``; earlier runs stay untouched."""
     status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     (
         checked.withColumn("status", status)
         .withColumn("run", F.lit(run_id))
         .write.mode("append")
-        .partitionBy("run", "status")
+        .partitionBy("status", "run")
         .parquet(path)
     )
 
@@ -61,25 +60,23 @@ def write_checked(checked: DataFrame, path: str, run_id: str) -> None:
 _SCHEMAS = {"feed": FEED_SCHEMA, "messages": MESSAGE_SCHEMA}
 
 
-def _run(spark: SparkSession, path: str, run_id: str) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("run") == run_id)
+def clean_table(path: str) -> str:
+    return f"{path}/status=clean"
+
+
+def quarantine_table(path: str) -> str:
+    return f"{path}/status=quarantine"
 
 
 def read_clean(spark: SparkSession, path: str, kind: str, run_id: str) -> DataFrame:
     """The clean rows of one run, under the table's declared schema."""
     schema = _SCHEMAS[kind]
-    return (
-        _run(spark, path, run_id)
-        .where(F.col("status") == "clean")
-        .select(*schema.fieldNames())
-    )
+    rows = spark.read.parquet(clean_table(path)).where(F.col("run") == run_id)
+    return rows.select(*schema.fieldNames())
 
 
 def read_rejected(spark: SparkSession, path: str, kind: str, run_id: str) -> DataFrame:
     """The quarantined rows of one run with their reason."""
     schema = _SCHEMAS[kind]
-    return (
-        _run(spark, path, run_id)
-        .where(F.col("status") == "quarantine")
-        .select(*schema.fieldNames(), "reason")
-    )
+    rows = spark.read.parquet(quarantine_table(path)).where(F.col("run") == run_id)
+    return rows.select(*schema.fieldNames(), "reason")

@@ -241,7 +241,7 @@ def write_daily_partition(slices: DataFrame, table: str) -> DataFrame:
 def feed_quarantine(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Validate feed rows; write the clean feed and the quarantine as one run
     of the validated table; return this run's rejected rows with reasons."""
-    path = table or table_location(spark, source_dir, "feed_checked")
+    path = table or table_location(spark, source_dir, "feed_validation")
     run_id = validation.new_run_id()
     checked = validation.check_feed(read_feed(spark, source_dir).drop("event_date"))
     validation.write_checked(checked, path, run_id)
@@ -251,7 +251,7 @@ def feed_quarantine(spark: SparkSession, source_dir: str, table: str | None = No
 def message_quarantine(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Validate message rows; write clean messages and the quarantine as one
     run of the validated table; return this run's rejected rows."""
-    path = table or table_location(spark, source_dir, "messages_checked")
+    path = table or table_location(spark, source_dir, "message_validation")
     run_id = validation.new_run_id()
     checked = validation.check_messages(read_messages(spark, source_dir).drop("event_date"))
     validation.write_checked(checked, path, run_id)

@@ -156,3 +156,17 @@ def test_slice_stream_restart_matches_batch_slices(spark, scratch):
     daily.slice_stream(spark, feed_dir, msg_dir, table, ckpt)
     want = A.slices(read_feed(spark, source), read_messages(spark, source))
     assert _rows(tables.read_slices(spark, table)) == _rows(want.select(*tables.read_slices(spark, table).columns))
+
+
+def test_clean_and_quarantine_tables_partition_the_input(spark, scratch):
+    from feedlens.operators import validation
+
+    source = data_dir("odd")
+    path = os.path.join(scratch, "validated")
+    rejected = etl.message_quarantine(spark, source, path)
+    runs = [r["run"] for r in spark.read.parquet(validation.clean_table(path)).select("run").distinct().collect()]
+    assert len(runs) == 1
+    clean = validation.read_clean(spark, path, "messages", runs[0])
+    messages = read_table(spark, source, "message_actions")
+    assert clean.count() + rejected.count() == messages.count()
+    assert clean.where(F.col("receiver_id").isNull()).count() == 0
