@@ -31,7 +31,8 @@ def order_statistics(
     ``positions`` maps an output column to a function of the group's non-null
     count ``n`` giving a zero-based index; an index outside 0..n-1 gives NULL.
     Output: ``keys``, ``n`` and one column per position. Groups with no
-    non-null value are absent.
+    non-null value are absent. Key columns must not be NULL (experiment
+    groups, buckets).
 
     Rows are first reduced to (keys, value, count). The running count is then
     computed per (keys, value range), with ranges cut at sampled quantiles of
