@@ -18,6 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.operators.frames import with_single_row
+
 
 def order_statistics(
     df: DataFrame,
@@ -44,8 +46,7 @@ def order_statistics(
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    bounds = range_bounds(counted, value, ranges)
-    tagged = counted.withColumn("_range", range_id(value, bounds))
+    tagged = with_range_id(counted, value, ranges)
     sizes = tagged.groupBy(*keys, "_range").agg(F.sum("_c").alias("_size"))
     group = Window.partitionBy(*keys) if keys else Window.partitionBy()
     earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -92,25 +93,28 @@ def interpolated_quantiles(
     return stats.select(*out)
 
 
-def range_bounds(df: DataFrame, order_col: str, ranges: int) -> list[float]:
-    """Up to ``ranges - 1`` sorted, distinct cut points of ``order_col``.
+def range_bounds(df: DataFrame, order_col: str, ranges: int) -> DataFrame:
+    """One row, ``_bounds``: up to ``ranges - 1`` sorted, distinct cut points
+    of ``order_col`` from a sketch.
 
-    A fixed number of sampled quantiles, so the list is bounded by the
-    parameter, not by the data.
+    The cut points stay in the plan (no driver round trip); their number is
+    bounded by the parameter, not by the data.
     """
     if ranges <= 1:
-        return []
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = df.approxQuantile(order_col, probs, 0.001)
-    return sorted({float(c) for c in cuts if c is not None})
+        return df.sparkSession.range(1).select(F.array().cast("array<double>").alias("_bounds"))
+    probs = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
+    cuts = F.percentile_approx(F.col(order_col).cast("double"), probs, 1000)
+    return df.agg(F.array_sort(F.array_distinct(F.coalesce(cuts, F.array().cast("array<double>")))).alias("_bounds"))
 
 
-def range_id(order_col: str, bounds: list[float]) -> Column:
-    """Index of the range holding each value: the number of cut points below it."""
-    if not bounds:
-        return F.lit(0)
-    cuts = F.array(*[F.lit(b) for b in bounds])
-    return F.size(F.filter(cuts, lambda b: b < F.col(order_col))).cast("int")
+def with_range_id(df: DataFrame, order_col: str, ranges: int) -> DataFrame:
+    """Adds ``_range``: how many cut points lie below each value, so ranges
+    follow the order of ``order_col``."""
+    bounds = range_bounds(df, order_col, ranges)
+    value = F.col(order_col).cast("double")
+    return with_single_row(df, bounds).withColumn(
+        "_range", F.size(F.filter(F.col("_bounds"), lambda b: b < value)).cast("int")
+    ).drop("_bounds")
 
 
 def running_total(
@@ -124,8 +128,7 @@ def running_total(
 
     The work is split into ``ranges`` value ranges that are summed in parallel.
     """
-    bounds = range_bounds(df, order_col, ranges)
-    tagged = df.withColumn("_range", range_id(order_col, bounds))
+    tagged = with_range_id(df, order_col, ranges)
     totals = tagged.groupBy("_range").agg(*[F.sum(a).alias(f"_t_{a}") for a in amount_cols])
     # One row per range (at most ``ranges`` rows), so the offsets are small.
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -151,8 +154,7 @@ def dense_index(df: DataFrame, by: list[str], order_col: str, ranges: int = 64)
     ranges (a table of groups x ranges rows, broadcast back), so no task
     numbers a whole group.
     """
-    bounds = range_bounds(df, order_col, ranges)
-    tagged = df.withColumn("_range", range_id(order_col, bounds))
+    tagged = with_range_id(df, order_col, ranges)
     sizes = tagged.groupBy(*by, "_range").agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

@@ -6,10 +6,9 @@ import pytest
 from feedlens.plans import distributions, etl, experiments, product
 from tests.conftest import data_dir
 
-# One-row results (a single test) end in a global merge of per-partition
-# partial aggregates, which is not a single-partition step over user rows.
 USER_LEVEL_JOBS = [
     experiments.user_ctr,
+    experiments.welch_t_test,
     experiments.bucket_ctr,
     experiments.segment_ctr_tests,
     experiments.split_balance,
@@ -37,11 +36,19 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _single_partition_inputs(plan: str) -> list[str]:
+    """The operator feeding each single-partition exchange."""
+    lines = plan.splitlines()
+    return [lines[i + 1] for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+
+
 @pytest.mark.parametrize("job", USER_LEVEL_JOBS, ids=lambda f: f.__name__)
 def test_no_python_and_no_single_partition(spark, job):
     plan = _plan(job(spark, data_dir("sf0.001")))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-    assert "SinglePartition" not in plan
+    # A single-partition exchange may only merge per-task partial aggregates
+    # (one row or sketch per task), never carry user rows.
+    assert all("partial_" in child for child in _single_partition_inputs(plan))
 
 
 @pytest.mark.parametrize("job", WINDOWED_JOBS, ids=lambda f: f.__name__)
