@@ -22,6 +22,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def partition_dates(spark: SparkSession, path: str, glob_suffix: str = "") -> list:
+    """Dates of the ``event_date=`` folders under ``path`` matching
+    ``event_date=*<glob_suffix>``; a file listing, no Spark job."""
+    import datetime as dt
+
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/event_date=*{glob_suffix}")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    dates = set()
+    for status in found:
+        p = status.getPath()
+        while p is not None and not p.getName().startswith("event_date="):
+            p = p.getParent()
+        if p is not None:
+            dates.add(dt.date.fromisoformat(p.getName().split("=", 1)[1]))
+    return sorted(dates)
+
+
 def ensure_table(spark: SparkSession, path: str, schema, partition_cols: list[str]) -> None:
     """Create an empty partitioned table at ``path`` if nothing is there yet."""
     if not path_exists(spark, path):

@@ -7,8 +7,9 @@ partitioned table current, late rows included. Each micro-batch is handled in
 1. the batch is staged in partitions keyed by (event_date, batch_id); a batch
    replayed after a failure overwrites its own staging partitions, so it is
    never counted twice;
-2. the days the batch touched are recomputed from everything staged for
-   them, and only those day partitions of the output table are replaced.
+2. the days the batch touched (its staging folders) are recomputed from
+   everything staged for them, and only those day partitions of the output
+   table are replaced.
 
 Progress is the stream's checkpoint; a restart resumes after the last
 committed batch. No watermark drops late rows: a row counts on its event day
@@ -23,7 +24,12 @@ from pyspark.sql import functions as F
 from feedlens.functions.dates import utc_date
 from feedlens.operators import activity as A
 from feedlens.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA, SLICE_SCHEMA
-from feedlens.sources.tables import ensure_slice_table, ensure_table, overwrite_partitions
+from feedlens.sources.tables import (
+    ensure_slice_table,
+    ensure_table,
+    overwrite_partitions,
+    partition_dates,
+)
 
 FEED_DAILY_COLUMNS = ["event_date", "dau", "views", "likes"]
 
@@ -37,9 +43,9 @@ def _landing_stream(spark: SparkSession, path: str, schema, files_per_batch: int
     )
 
 
-def _touched(batch: DataFrame) -> list:
-    # One row per event day present in the micro-batch.
-    return sorted(r["event_date"] for r in batch.select("event_date").distinct().collect())
+def _touched(spark: SparkSession, staging: str, batch_id: int) -> list:
+    """Event days the batch staged, read from its partition folders."""
+    return partition_dates(spark, staging, f"/batch_id={int(batch_id)}")
 
 
 def _run(query_builder, trigger_once: bool):
@@ -77,11 +83,10 @@ def feed_daily_stream(
                 F.count_if(F.col("action") == "like").cast("long").alias("likes"),
             )
             .withColumn("batch_id", F.lit(int(batch_id)))
-            .persist()
         )
-        days = _touched(partial)
+        overwrite_partitions(partial, staging, ["event_date", "batch_id"])
+        days = _touched(spark, staging, batch_id)
         if days:
-            overwrite_partitions(partial, staging, ["event_date", "batch_id"])
             staged = spark.read.parquet(staging).where(F.col("event_date").isin(days))
             totals = (
                 staged.groupBy("event_date", "user_id")
@@ -94,7 +99,6 @@ def feed_daily_stream(
                 )
             )
             overwrite_partitions(totals.select(*FEED_DAILY_COLUMNS), table, ["event_date"])
-        partial.unpersist()
 
     stream = _landing_stream(spark, landing, FEED_SCHEMA, files_per_batch)
     builder = (
@@ -153,17 +157,16 @@ def slice_stream(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        staged_batch = batch.select(*_STAGED).withColumn("batch_id", F.lit(int(batch_id))).persist()
-        days = _touched(staged_batch)
+        staged_batch = batch.select(*_STAGED).withColumn("batch_id", F.lit(int(batch_id)))
+        overwrite_partitions(staged_batch, staging, ["event_date", "batch_id"])
+        days = _touched(spark, staging, batch_id)
         if days:
-            overwrite_partitions(staged_batch, staging, ["event_date", "batch_id"])
             staged = spark.read.parquet(staging).where(F.col("event_date").isin(days))
             rows = staged.select(*_STAGED)
             fresh = A.slices(
                 rows.where(F.col("kind") == "feed"), rows.where(F.col("kind") == "message")
             )
             overwrite_partitions(fresh.select(*SLICE_SCHEMA.fieldNames()), table, ["event_date"])
-        staged_batch.unpersist()
 
     builder = (
         feed.unionByName(messages)
