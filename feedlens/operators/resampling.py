@@ -19,6 +19,11 @@ from feedlens.operators import hypothesis
 from feedlens.operators.ranking import dense_index
 
 
+# Most units (rows of the sampled groups) sent whole to every task in the
+# A/A join; beyond this the join shuffles both sides.
+BROADCAST_UNITS = 1_000_000
+
+
 class GroupTooSmall(ValueError):
     """A group has fewer units than the requested sample size."""
 
@@ -142,11 +147,16 @@ def resampled_draws(
     draws = requests.repartition(parts, "replicate").mapInPandas(
         _draw_indices(seed, size), "replicate int, exp_group int, _idx long"
     )
-    indexed = dense_index(pool, ["exp_group"], "user_id")
+    indexed = dense_index(pool, ["exp_group"], "user_id").select(*pool.columns, "_idx")
     # The optimizer sizes the draws by their tiny request table, not by the
-    # replicates x size rows they become, and would broadcast them. Pin a
-    # shuffled hash join that builds on the units side of each partition.
-    return draws.join(indexed.hint("shuffle_hash"), ["exp_group", "_idx"]).drop("_idx")
+    # replicates x size rows they become, and would broadcast them. The units
+    # are counted exactly above: broadcast them when they are few, otherwise
+    # pin a shuffled hash join that builds on the units side of each partition.
+    if sum(counts[g] for g in groups) <= BROADCAST_UNITS:
+        units_side = F.broadcast(indexed)
+    else:
+        units_side = indexed.hint("shuffle_hash")
+    return draws.join(units_side, ["exp_group", "_idx"]).drop("_idx")
 
 
 def aa_resampled_tests(

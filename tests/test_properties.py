@@ -173,3 +173,11 @@ def test_slot_split_previous_event_matches_plain_window(spark):
         (r["user_id"], r["event_time"], r["_prev"]) for r in previous_event_time(df, 600).collect()
     )
     assert got == want
+
+
+def test_resampled_draws_same_with_shuffled_join(spark, monkeypatch):
+    units = _units(spark, 90).where(F.col("ctr").isNotNull())
+    broadcast = sorted(R.resampled_draws(units, [1, 2], 20, 15, seed=5).collect())
+    monkeypatch.setattr(R, "BROADCAST_UNITS", 0)
+    shuffled = sorted(R.resampled_draws(units, [1, 2], 20, 15, seed=5).collect())
+    assert broadcast == shuffled
