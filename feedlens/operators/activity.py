@@ -54,12 +54,36 @@ def _received_as_user(messages: DataFrame) -> DataFrame:
     return messages_received_daily(messages).withColumnRenamed("receiver_id", "user_id")
 
 
-def messenger_user_daily(messages: DataFrame) -> DataFrame:
-    """Sent counts of each sender key with the same user's received counts of
-    that day (matched on day and user only). Users who only received that day
-    have no row."""
-    sent = messages_sent_daily(messages)
-    received = _received_as_user(messages)
+def message_pairs(messages: DataFrame) -> DataFrame:
+    """Messages counted per (sender key, receiver): ``n`` rows each.
+
+    Pairs keep both distinct counts exact when partial counts from several
+    inputs are added up later (a receiver written to in two batches is still
+    one receiver), so they are the mergeable form of the messenger side.
+    """
+    return messages.groupBy(*USER_KEYS, "receiver_id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def messenger_from_pairs(pairs: DataFrame) -> DataFrame:
+    """:func:`messenger_user_daily` computed from message pairs.
+
+    Pairs are distinct per (sender key, receiver), so distinct receivers of a
+    key are simply its pairs with a receiver.
+    """
+    with_receiver = F.col("receiver_id").isNotNull()
+    sent = pairs.groupBy(*USER_KEYS).agg(
+        F.coalesce(F.sum(F.when(with_receiver, F.col("n"))), F.lit(0)).cast("long").alias("messages_sent"),
+        F.count("receiver_id").alias("users_sent"),
+    )
+    received = (
+        pairs.where(with_receiver)
+        .groupBy("event_date", "receiver_id")
+        .agg(
+            F.sum("n").cast("long").alias("messages_received"),
+            F.count_distinct("user_id").alias("users_received"),
+        )
+        .withColumnRenamed("receiver_id", "user_id")
+    )
     joined = sent.join(received, ["event_date", "user_id"], "left")
     return joined.select(
         *USER_KEYS,
@@ -70,6 +94,13 @@ def messenger_user_daily(messages: DataFrame) -> DataFrame:
     )
 
 
+def messenger_user_daily(messages: DataFrame) -> DataFrame:
+    """Sent counts of each sender key with the same user's received counts of
+    that day (matched on day and user only). Users who only received that day
+    have no row."""
+    return messenger_from_pairs(message_pairs(messages))
+
+
 def messenger_user_daily_full(messages: DataFrame, profiles: DataFrame) -> DataFrame:
     """:func:`messenger_user_daily` plus one row per receiver and day without
     any sent row that day, with attributes from the profile table (NULL when
@@ -88,15 +119,16 @@ def messenger_user_daily_full(messages: DataFrame, profiles: DataFrame) -> DataF
     return base.unionByName(extra)
 
 
-def user_daily(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Feed and messenger counters per (day, user, gender, age, os), zero where
-    a side lacks the key. Built as a union of the two per-key tables and one
-    aggregation, which matches NULL keys the way a null-safe outer join would."""
+def user_daily_from_counts(feed_counts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Feed counts per user key (views, likes) and message pairs combined into
+    the per-user daily table: a union of both sides and one aggregation, which
+    matches NULL keys the way a null-safe outer join would. Feed counts may
+    repeat a key (partials from several inputs); the aggregation adds them."""
     zero = F.lit(0).cast("long")
-    feed_side = feed_user_daily(feed).select(
+    feed_side = feed_counts.select(
         *USER_KEYS, "views", "likes", *[zero.alias(c) for c in _MESSENGER]
     )
-    msg_side = messenger_user_daily(messages).select(
+    msg_side = messenger_from_pairs(pairs).select(
         *USER_KEYS, zero.alias("views"), zero.alias("likes"), *_MESSENGER
     )
     return (
@@ -106,6 +138,12 @@ def user_daily(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def user_daily(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Feed and messenger counters per (day, user, gender, age, os), zero where
+    a side lacks the key."""
+    return user_daily_from_counts(feed_user_daily(feed), message_pairs(messages))
+
+
 def dimension_slices(daily: DataFrame, dims: Iterable[str] = SLICE_DIMS) -> DataFrame:
     """Sums the six counters per day and value of each dimension.
 
@@ -134,3 +172,12 @@ def dimension_slices(daily: DataFrame, dims: Iterable[str] = SLICE_DIMS) -> Data
 def slices(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Slice rows for every day present in the given events."""
     return dimension_slices(user_daily(feed, messages))
+
+
+def slices_from_partials(feed_partials: DataFrame, pair_partials: DataFrame) -> DataFrame:
+    """Slice rows from partial counts staged by several inputs: feed counts
+    per user key (views, likes) and message pairs (n), possibly repeated
+    across inputs. Pairs are added up first so that distinct counts stay
+    exact; repeated feed keys are added by the per-user aggregation itself."""
+    pairs = pair_partials.groupBy(*USER_KEYS, "receiver_id").agg(F.sum("n").cast("long").alias("n"))
+    return dimension_slices(user_daily_from_counts(feed_partials, pairs))

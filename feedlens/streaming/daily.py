@@ -112,7 +112,7 @@ def read_feed_daily(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*FEED_DAILY_COLUMNS)
 
 
-_STAGED = ["kind", "event_time", "event_date", "user_id", "receiver_id", "action", "gender", "age", "os"]
+_STAGED = ["kind", "event_date", "user_id", "gender", "age", "os", "receiver_id", "views", "likes", "n"]
 
 
 def slice_stream(
@@ -125,17 +125,18 @@ def slice_stream(
     until_caught_up: bool = True,
 ):
     """Streaming slice table: feed and message files read as one stream; each
-    touched day's slices are recomputed from all rows of that day received so
-    far and replace that day's partition.
+    touched day's slices are recomputed from everything received for that day
+    so far and replace that day's partition.
 
-    Staging keeps the columns the slices need (not whole rows), partitioned by
-    (event_date, batch_id).
+    Staging keeps mergeable partial counts, not rows: per batch, feed views
+    and likes per user key, and messages per (sender key, receiver), both
+    partitioned by (event_date, batch_id). Partials of a day from all batches
+    are added up before the slices are formed, so distinct counts stay exact.
     """
     staging = f"{table}/_staging"
     ensure_slice_table(spark, table)
     feed = _landing_stream(spark, feed_landing, FEED_SCHEMA, files_per_batch).select(
         F.lit("feed").alias("kind"),
-        "event_time",
         "event_date",
         "user_id",
         F.lit(None).cast("long").alias("receiver_id"),
@@ -146,7 +147,6 @@ def slice_stream(
     )
     messages = _landing_stream(spark, message_landing, MESSAGE_SCHEMA, files_per_batch).select(
         F.lit("message").alias("kind"),
-        "event_time",
         "event_date",
         "user_id",
         "receiver_id",
@@ -157,14 +157,21 @@ def slice_stream(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        staged_batch = batch.select(*_STAGED).withColumn("batch_id", F.lit(int(batch_id)))
+        # One aggregation covers both kinds: feed rows carry no receiver, so
+        # they group per user key; message rows group per (key, receiver).
+        partial = batch.groupBy("kind", *A.USER_KEYS, "receiver_id").agg(
+            F.count_if(F.col("action") == "view").cast("long").alias("views"),
+            F.count_if(F.col("action") == "like").cast("long").alias("likes"),
+            F.count(F.lit(1)).cast("long").alias("n"),
+        )
+        staged_batch = partial.select(*_STAGED).withColumn("batch_id", F.lit(int(batch_id)))
         overwrite_partitions(staged_batch, staging, ["event_date", "batch_id"])
         days = _touched(spark, staging, batch_id)
         if days:
             staged = spark.read.parquet(staging).where(F.col("event_date").isin(days))
-            rows = staged.select(*_STAGED)
-            fresh = A.slices(
-                rows.where(F.col("kind") == "feed"), rows.where(F.col("kind") == "message")
+            fresh = A.slices_from_partials(
+                staged.where(F.col("kind") == "feed").select(*A.USER_KEYS, "views", "likes"),
+                staged.where(F.col("kind") == "message").select(*A.USER_KEYS, "receiver_id", "n"),
             )
             overwrite_partitions(fresh.select(*SLICE_SCHEMA.fieldNames()), table, ["event_date"])
 

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.randomness import poisson_weight, uniform
+from feedlens.operators import activity as A
 from feedlens.operators import distributions as D
 from feedlens.operators import hypothesis as H
 from feedlens.operators import resampling as R
@@ -181,3 +182,39 @@ def test_resampled_draws_same_with_shuffled_join(spark, monkeypatch):
     monkeypatch.setattr(R, "BROADCAST_UNITS", 0)
     shuffled = sorted(R.resampled_draws(units, [1, 2], 20, 15, seed=5).collect())
     assert broadcast == shuffled
+
+
+def test_slices_from_batch_partials_match_slices_of_all_rows(spark):
+    # Made-up events with NULL attributes, messages without a receiver and the
+    # same (sender, receiver) pair spread over several arrival batches.
+    rng = np.random.default_rng(11)
+    day = dt.date(2024, 5, 1)
+    genders, oss = [0, 1, None], ["iOS", "Android", None]
+    feed_rows, msg_rows = [], []
+    for i in range(600):
+        u = int(rng.integers(0, 30))
+        feed_rows.append((day + dt.timedelta(days=int(rng.integers(0, 3))), u, genders[u % 3], 20 + u % 4,
+                          oss[(u + i) % 3], ["view", "like", "share"][int(rng.integers(0, 3))], int(rng.integers(0, 4))))
+    for i in range(500):
+        u = int(rng.integers(0, 30))
+        receiver = None if i % 17 == 0 else int(rng.integers(0, 12))
+        msg_rows.append((day + dt.timedelta(days=int(rng.integers(0, 3))), u, genders[u % 3], 20 + u % 4,
+                         oss[u % 3], receiver, int(rng.integers(0, 4))))
+    feed = spark.createDataFrame(
+        feed_rows, "event_date date, user_id long, gender int, age int, os string, action string, batch int")
+    messages = spark.createDataFrame(
+        msg_rows, "event_date date, user_id long, gender int, age int, os string, receiver_id long, batch int")
+
+    feed_partials = feed.groupBy("batch", *A.USER_KEYS).agg(
+        F.count_if(F.col("action") == "view").alias("views"),
+        F.count_if(F.col("action") == "like").alias("likes"),
+    ).drop("batch")
+    pair_partials = messages.groupBy("batch", *A.USER_KEYS, "receiver_id").agg(
+        F.count(F.lit(1)).alias("n")).drop("batch")
+
+    got = A.slices_from_partials(feed_partials, pair_partials)
+    want = A.slices(feed.drop("batch"), messages.drop("batch"))
+    key = ["event_date", "dimension", "dimension_value"]
+    assert sorted(map(tuple, got.select(*want.columns).collect()), key=str) == sorted(
+        map(tuple, want.collect()), key=str)
+    assert got.count() == want.select(*key).distinct().count()
