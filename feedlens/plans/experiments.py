@@ -665,6 +665,60 @@ FROM feed_actions GROUP BY 1, 2
 """
 
 
+SEGMENT_DIMS = ("os", "source")
+
+
+def ctr_daily_by_segment(spark: SparkSession, source_dir: str, dims=SEGMENT_DIMS) -> DataFrame:
+    """Experiment monitoring inside segments: per UTC day, experiment group,
+    segment dimension (OS or traffic source) and its value, distinct users,
+    likes, views and CTR. Shows whether a treatment's effect holds across
+    segments and over time. A NULL attribute is its own segment value; a user
+    seen with two values of a dimension on one day counts under both.
+
+    Rows are first reduced per (group, day, user, attribute values) with
+    map-side partial aggregation, then each reduced row is fanned out once per
+    dimension, so a hot user reaches the second shuffle as a handful of rows.
+    """
+    feed = read_feed(spark, source_dir)
+    per_user = feed.groupBy("exp_group", "event_date", "user_id", *dims).agg(
+        F.count_if(F.col("action") == "like").cast("long").alias("likes"),
+        F.count_if(F.col("action") == "view").cast("long").alias("views"),
+    )
+    segments = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("dimension_value"))
+                for d in dims
+            ]
+        )
+    )
+    fanned = per_user.select("exp_group", "event_date", "user_id", "likes", "views", segments.alias("s"))
+    return (
+        fanned.groupBy("event_date", "exp_group", "s.dimension", "s.dimension_value")
+        .agg(
+            F.count_distinct("user_id").alias("users"),
+            F.sum("likes").cast("long").alias("likes"),
+            F.sum("views").cast("long").alias("views"),
+        )
+        .withColumn("ctr", ratio("likes", "views"))
+        .select("event_date", "exp_group", "dimension", "dimension_value", "users", "likes", "views", "ctr")
+    )
+
+
+def _segment_ctr_sql(dim: str) -> str:
+    return f"""
+SELECT {Q.utc_day('event_time')} AS event_date, exp_group, '{dim}' AS dimension,
+  CAST({dim} AS VARCHAR) AS dimension_value,
+  CAST(count(DISTINCT user_id) AS BIGINT) AS users,
+  CAST(count(*) FILTER (WHERE action = 'like') AS BIGINT) AS likes,
+  CAST(count(*) FILTER (WHERE action = 'view') AS BIGINT) AS views,
+  CAST(count(*) FILTER (WHERE action = 'like') AS DOUBLE) / NULLIF(count(*) FILTER (WHERE action = 'view'), 0) AS ctr
+FROM feed_actions GROUP BY 1, 2, 3, 4"""
+
+
+CTR_DAILY_BY_SEGMENT_SQL = "\nUNION ALL".join(_segment_ctr_sql(d) for d in SEGMENT_DIMS) + "\n"
+
+
 def sample_ratio_check(spark: SparkSession, source_dir: str, alpha: float = 0.001) -> DataFrame:
     """Sample-ratio check of every planned test: do the units of control and
     treatment in the test's window match an even split? A mismatch points to
