@@ -12,6 +12,7 @@ USER_LEVEL_JOBS = [
     experiments.bucket_ctr,
     experiments.segment_ctr_tests,
     experiments.split_balance,
+    experiments.ctr_daily_by_segment,
     etl.user_daily,
     etl.dimension_slices,
     etl.messenger_user_daily_full,
@@ -60,3 +61,13 @@ def test_date_window_reaches_the_scan(spark, job):
 def test_units_scan_reads_only_needed_columns(spark):
     plan = _plan(experiments.user_ctr(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<user_id:bigint,action:string,event_time:timestamp,exp_group:int>" in plan
+
+
+def test_segment_ctr_reduces_per_user_before_fanning_out(spark):
+    plan = _plan(experiments.ctr_daily_by_segment(spark, data_dir("sf0.001")))
+    assert "ReadSchema: struct<user_id:bigint,action:string,event_time:timestamp,os:string,source:string,exp_group:int>" in plan
+    # The fan-out into segment dimensions comes after the first aggregation.
+    lines = plan.splitlines()
+    generate = next(i for i, line in enumerate(lines) if "Generate" in line)
+    assert any("HashAggregate" in line for line in lines[generate + 1:])
+    assert "BroadcastExchange" not in plan
