@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import exact_dedup, language, mixing, packing, simhash
-from feedlens.llm.samples import held_out
+from feedlens.llm import (
+    exact_dedup,
+    language,
+    licences,
+    mixing,
+    packing,
+    quality,
+    simhash,
+    token_counts,
+    toxicity,
+    vectors,
+)
+from feedlens.llm.samples import held_out, labelled_texts
+from feedlens.session import shared_dir
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -53,3 +67,50 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
     return mixing.mix_sources(_table(spark, source_dir, "documents"), weights=(5, 2, 1), share=1.5, most=2.0)
+
+
+def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and components of embeddings with a cosine of at least 0.95."""
+    return vectors.near_duplicate_vectors(_table(spark, source_dir, "embeddings"), least_cosine=0.95)
+
+
+def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence notices and tags in every document."""
+    docs = _table(spark, source_dir, "documents")
+    return docs.select("doc_id", licences.licence_scan(F.col("text")).alias("found")).select("doc_id", "found.*")
+
+
+def corpus_token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer.
+
+    The documents enter a new table of totals as one batch of inserts."""
+    table = f"{shared_dir(spark)}/token-totals-{uuid.uuid4().hex}"
+    counts = token_counts.counted_documents(_table(spark, source_dir, "documents"))
+    token_counts.commit_batch(token_counts.count_changes(None, counts), table, batch="documents")
+    return token_counts.token_totals(spark, table)
+
+
+def document_quality(spark: SparkSession, source_dir: str, most_labels: int = 8000) -> DataFrame:
+    """Probability that each document is of good quality.
+
+    The model learns from up to ``most_labels`` labelled documents; a third of
+    all, chosen by a checksum of the id, is held out to measure accuracy."""
+    docs, out = _table(spark, source_dir, "documents"), held_out(F.col("doc_id"), folds=3, fold=1)
+    model = quality.fit_quality(
+        labelled_texts(docs, _table(spark, source_dir, "labels").where(~out), "quality", most_labels)
+    )
+    scored = docs.select("doc_id", out.alias("held_out"), quality.quality_score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str, most_labels: int = 6000) -> DataFrame:
+    """Probability that each document is toxic.
+
+    The model learns from up to ``most_labels`` labelled documents; a fifth of
+    all, chosen by a checksum of the id, is held out to measure accuracy."""
+    docs, out = _table(spark, source_dir, "documents"), held_out(F.col("doc_id"), folds=5, fold=0)
+    model = toxicity.fit_toxicity(
+        labelled_texts(docs, _table(spark, source_dir, "labels").where(~out), "toxic", most_labels)
+    )
+    scored = docs.select("doc_id", out.alias("held_out"), toxicity.toxicity_score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
