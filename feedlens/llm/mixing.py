@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.operators.frames import with_single_row
+from feedlens.session import reliable_checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -96,10 +97,13 @@ def mix_sources(
     ASCII white space, null texts have none. A null source is a source of its
     own. Shards hold ``shard_rows`` documents of all sources together on average.
     """
-    rows = docs.select(
-        F.col(id_column).alias("doc_id"),
-        F.col(source_column).alias("source"),
-        word_count(F.col(text_column)).alias("size"),
+    # Texts are read once; all that follows works on their sizes.
+    rows = reliable_checkpoint(
+        docs.select(
+            F.col(id_column).alias("doc_id"),
+            F.col(source_column).alias("source"),
+            word_count(F.col(text_column)).alias("size"),
+        )
     )
     counts = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_rows"))
     shards = F.greatest(F.lit(1), F.ceil(F.sum("_rows") / F.lit(shard_rows))).alias("_shards")
