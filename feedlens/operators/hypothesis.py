@@ -31,10 +31,11 @@ def two_sample_moments(
 ) -> DataFrame:
     """Per ``by`` key: n, mean and sample variance of ``metric`` for groups a, b.
 
-    NULL metric values are dropped.
+    NULL metric values don't count; a key whose metric is always NULL stays, with
+    n of zero.
     """
     by = list(by)
-    rows = df.where(F.col(metric).isNotNull() & F.col(group_col).isin(int(a), int(b)))
+    rows = df.where(F.col(group_col).isin(int(a), int(b)))
     x = F.col(metric).cast("double")
     in_a, in_b = F.col(group_col) == int(a), F.col(group_col) == int(b)
     aggs = [

@@ -19,11 +19,6 @@ from feedlens.operators import hypothesis
 from feedlens.operators.ranking import dense_index
 
 
-# Most units (rows of the sampled groups) sent whole to every task in the
-# A/A join; beyond this the join shuffles both sides.
-BROADCAST_UNITS = 1_000_000
-
-
 class GroupTooSmall(ValueError):
     """A group has fewer units than the requested sample size."""
 
@@ -34,9 +29,12 @@ def poisson_bootstrap(units: DataFrame, replicates: int = 2000, seed: int = 42)
 
     Replicates are generated next to each unit and summed in the same stage
     (map-side partial aggregation), so only groups x replicates partial sums
-    per task are shuffled, however many units there are.
+    per task are shuffled, however many units there are. Units are small and the
+    work on them is ``replicates`` times larger, so they are first spread over
+    all shuffle partitions; a given number keeps Spark from merging those.
     """
-    rep = units.select(
+    partitions = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rep = units.repartition(partitions, "user_id").select(
         "exp_group",
         "user_id",
         "likes",
@@ -149,14 +147,9 @@ def resampled_draws(
     )
     indexed = dense_index(pool, ["exp_group"], "user_id").select(*pool.columns, "_idx")
     # The optimizer sizes the draws by their tiny request table, not by the
-    # replicates x size rows they become, and would broadcast them. The units
-    # are counted exactly above: broadcast them when they are few, otherwise
-    # pin a shuffled hash join that builds on the units side of each partition.
-    if sum(counts[g] for g in groups) <= BROADCAST_UNITS:
-        units_side = F.broadcast(indexed)
-    else:
-        units_side = indexed.hint("shuffle_hash")
-    return draws.join(units_side, ["exp_group", "_idx"]).drop("_idx")
+    # replicates x size rows they become, and would broadcast them. A shuffled
+    # hash join builds on the units side of each partition.
+    return draws.join(indexed.hint("shuffle_hash"), ["exp_group", "_idx"]).drop("_idx")
 
 
 def aa_resampled_tests(

@@ -2,9 +2,8 @@
 
 Each row gets a ``reason`` (NULL when clean). The checked rows are written in
 one job under ``status=clean/`` (the clean table) and ``status=quarantine/``
-(the quarantine table), each partitioned by run: two tables from one scan of
-the events. Each run appends under its own run id, so no earlier output is
-removed. Clean and rejected rows together are exactly the input.
+(the quarantine table): two tables from one scan of the events. Each run
+replaces both, so together they are exactly the latest input.
 """
 
 from __future__ import annotations
@@ -14,8 +13,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlens.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
+from feedlens.sources.tables import empty_partitions, overwrite_partitions
 
 FEED_ACTIONS = ("view", "like")
 
@@ -39,44 +40,35 @@ def check_messages(messages: DataFrame) -> DataFrame:
 
 
 def new_run_id() -> str:
-    """A fresh, time-ordered identifier for one validation run."""
+    """A fresh, time-ordered identifier for one run of a job."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_checked(checked: DataFrame, path: str, run_id: str) -> None:
-    """Write clean and rejected rows in one pass, appended under
-    ``status=clean|quarantine/run=<run_id>``; earlier runs stay untouched."""
-    status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    (
-        checked.withColumn("status", status)
-        .withColumn("run", F.lit(run_id))
-        .write.mode("append")
-        .partitionBy("status", "run")
-        .parquet(path)
-    )
+def write_checked(checked: DataFrame, path: str) -> None:
+    """Write clean and rejected rows in one pass, in place of the last run's."""
+    clean = F.col("reason").isNull()
+    rows = checked.withColumn("status", F.when(clean, F.lit("clean")).otherwise(F.lit("quarantine")))
+    overwrite_partitions(rows, path, ["status"])
+    for status in ("clean", "quarantine"):
+        if rows.where(F.col("status") == status).isEmpty():
+            empty_partitions(rows, path, "status", [status])
 
 
 _SCHEMAS = {"feed": FEED_SCHEMA, "messages": MESSAGE_SCHEMA}
 
 
-def clean_table(path: str) -> str:
-    return f"{path}/status=clean"
-
-
-def quarantine_table(path: str) -> str:
-    return f"{path}/status=quarantine"
+def _stored(spark: SparkSession, path: str, kind: str, status: str) -> DataFrame:
+    """Rows of one table, read from the root: a table without rows has no folder."""
+    schema = T.StructType([*_SCHEMAS[kind].fields, T.StructField("reason", T.StringType()), T.StructField("status", T.StringType())])
+    return spark.read.schema(schema).parquet(path).where(F.col("status") == status)
 
 
-def read_clean(spark: SparkSession, path: str, kind: str, run_id: str) -> DataFrame:
-    """The clean rows of one run, under the table's declared schema."""
-    schema = _SCHEMAS[kind]
-    rows = spark.read.parquet(clean_table(path)).where(F.col("run") == run_id)
-    return rows.select(*schema.fieldNames())
+def read_clean(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """The clean rows of the latest run, under the table's declared schema."""
+    return _stored(spark, path, kind, "clean").select(*_SCHEMAS[kind].fieldNames())
 
 
-def read_rejected(spark: SparkSession, path: str, kind: str, run_id: str) -> DataFrame:
-    """The quarantined rows of one run with their reason."""
-    schema = _SCHEMAS[kind]
-    rows = spark.read.parquet(quarantine_table(path)).where(F.col("run") == run_id)
-    return rows.select(*schema.fieldNames(), "reason")
+def read_rejected(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """The quarantined rows of the latest run with their reason."""
+    return _stored(spark, path, kind, "quarantine").select(*_SCHEMAS[kind].fieldNames(), "reason")

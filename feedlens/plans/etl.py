@@ -26,6 +26,7 @@ from feedlens.sources.tables import (
     overwrite_partitions,
     path_exists,
     read_slices,
+    replace_partitions,
 )
 
 RUN_DATE = "2025-05-01"
@@ -93,26 +94,28 @@ def daily_slice_etl(
     day = as_date(run_date) - dt.timedelta(days=1)
     path = table or table_location(spark, source_dir, "daily_slices")
     ensure_slice_table(spark, path)
-    overwrite_partitions(slices_for_days(spark, source_dir, day, day), path, ["event_date"])
+    replace_partitions(slices_for_days(spark, source_dir, day, day), path, "event_date", [day])
     return read_slices(spark, path).where(F.col("event_date") == F.lit(day))
 
 
-# Part of the progress key: a change to how slices are computed starts a
-# fresh progress record instead of trusting days finished by older code.
-SLICE_LOGIC_VERSION = 1
+PROGRESS = "run string, day date, closed boolean"
 
 
 def _progress_path(path: str, start, end) -> str:
-    text = f"{as_date(start)}:{as_date(end)}:v{SLICE_LOGIC_VERSION}"
-    key = hashlib.sha1(text.encode()).hexdigest()[:12]
+    key = hashlib.sha1(f"{as_date(start)}:{as_date(end)}:runs".encode()).hexdigest()[:12]
     return f"{path}/_progress/{key}"
 
 
-def _finished_days(spark: SparkSession, progress: str) -> set[dt.date]:
-    if not path_exists(spark, progress):
-        return set()
-    # One row per finished day of the range: bounded by the range length.
-    return {r["day"] for r in spark.read.parquet(progress).select("day").collect()}
+def _open_run(spark: SparkSession, progress: str) -> tuple[str, set[dt.date]]:
+    """The run that was stopped before its end, with the days it finished, or a new run."""
+    if path_exists(spark, progress):
+        runs = spark.read.schema(PROGRESS).parquet(progress).groupBy("run")
+        # One value per finished day of the range: bounded by the range length.
+        stopped = runs.agg(F.max("closed").alias("closed"), F.collect_set("day").alias("days")).where("not closed")
+        last = stopped.orderBy(F.desc("run")).first()
+        if last:
+            return last["run"], set(last["days"])
+    return validation.new_run_id(), set()
 
 
 def daily_slice_backfill(
@@ -126,31 +129,36 @@ def daily_slice_backfill(
     """Rebuilds the slice table for a range of days, resumable.
 
     Days are processed in chunks; each chunk is one Spark job that replaces its
-    days' partitions, after which the days are recorded as finished. A
-    restarted run skips finished days; a chunk interrupted before its record
-    is simply replaced again, so no day is duplicated or lost. Partitions
-    outside the range are not touched.
+    days' partitions, after which the days are recorded as finished. A call
+    after a stopped one skips the days that one finished; a chunk interrupted
+    before its record is replaced again, so no day is duplicated or lost. A call
+    after a completed one rebuilds all days. Partitions outside the range are
+    not touched.
     """
     path = table or table_location(spark, source_dir, "daily_slices")
     ensure_slice_table(spark, path)
     progress = _progress_path(path, start_date, end_date)
-    done = _finished_days(spark, progress)
+    run, done = _open_run(spark, progress)
+
+    def record(days: list, closed: bool) -> None:
+        rows = spark.createDataFrame([(run, d, closed) for d in days], PROGRESS)
+        rows.coalesce(1).write.mode("append").parquet(progress)
+
     todo = [d for d in days_between(start_date, end_date) if d not in done]
     for i in range(0, len(todo), max(1, days_per_job)):
         chunk = todo[i : i + days_per_job]
         rows = slices_for_days(spark, source_dir, chunk[0], chunk[-1]).where(
             F.col("event_date").isin(chunk)
         )
-        overwrite_partitions(rows, path, ["event_date"])
-        spark.createDataFrame([(d,) for d in chunk], "day date").write.mode("append").parquet(
-            progress
-        )
+        replace_partitions(rows, path, "event_date", chunk)
+        record(chunk, closed=False)
+    record([None], closed=True)
     lo, hi = as_date(start_date), as_date(end_date)
     return read_slices(spark, path).where(F.col("event_date").between(F.lit(lo), F.lit(hi)))
 
 
 def _cutoff_path(path: str) -> str:
-    return f"{path}/_state/cutoff"
+    return f"{path}/_state/cutoff_seconds"
 
 
 def recorded_cutoff(spark: SparkSession, path: str):
@@ -158,20 +166,20 @@ def recorded_cutoff(spark: SparkSession, path: str):
     state = _cutoff_path(path)
     if not path_exists(spark, state):
         return None
-    row = spark.read.parquet(state).agg(F.max("cutoff").alias("c")).first()
-    return row["c"] if row else None
+    # Seconds since 1970 don't depend on the time zone of the driver.
+    row = spark.read.parquet(state).agg(F.max("seconds").alias("s")).first()
+    return dt.datetime.fromtimestamp(row["s"], dt.timezone.utc) if row and row["s"] is not None else None
 
 
 def record_cutoff(spark: SparkSession, path: str, cutoff) -> None:
-    spark.createDataFrame([(as_instant(cutoff),)], "cutoff timestamp").write.mode(
-        "append"
-    ).parquet(_cutoff_path(path))
+    seconds = as_instant(cutoff).timestamp()
+    spark.createDataFrame([(seconds,)], "seconds double").write.mode("append").parquet(_cutoff_path(path))
 
 
 def rebuild_slices_as_of(
-    spark: SparkSession, source_dir: str, path: str, cutoff, start=SPAN_START, end=SPAN_END
+    spark: SparkSession, source_dir: str, path: str, cutoff, start=None, end=None
 ) -> None:
-    """Rebuild every day of the span from rows inserted before ``cutoff`` and
+    """Rebuild every day, or those from ``start`` to ``end``, from rows inserted before ``cutoff`` and
     record the cutoff; the starting point of incremental refreshes."""
     ensure_slice_table(spark, path)
     overwrite_partitions(slices_for_days(spark, source_dir, start, end, cutoff), path, ["event_date"])
@@ -206,10 +214,12 @@ def late_row_slice_refresh(
     """
     path = table or table_location(spark, source_dir, "daily_slices_refreshed")
     previous = recorded_cutoff(spark, path)
-    if previous is not None and as_instant(previous) < as_instant(prev_cutoff):
+    if previous is not None and previous < as_instant(prev_cutoff):
         raise ValueError(
             f"table was refreshed up to {previous}, before the given previous cutoff {prev_cutoff}"
         )
+    if previous is not None and previous > as_instant(cutoff):
+        raise ValueError(f"table was refreshed up to {previous}; cutoff {cutoff} would take rows out again")
     feed, messages = read_feed(spark, source_dir), read_messages(spark, source_dir)
     # At most one row per day of history.
     days = sorted(r["event_date"] for r in touched_days(feed, messages, prev_cutoff, cutoff).collect())
@@ -220,42 +230,72 @@ def late_row_slice_refresh(
         m = messages.where(F.col("event_date").isin(days) & (F.col("inserted_at") < cut))
         f = f.where(in_days("event_time", days[0], days[-1]))
         m = m.where(in_days("event_time", days[0], days[-1]))
-        overwrite_partitions(A.slices(f, m).select(*SLICE_COLUMNS), path, ["event_date"])
+        replace_partitions(A.slices(f, m).select(*SLICE_COLUMNS), path, "event_date", days)
     record_cutoff(spark, path, cutoff)
     return read_slices(spark, path).where(F.col("event_date").isin(days))
 
 
-def write_daily_partition(slices: DataFrame, table: str) -> DataFrame:
+def write_daily_partition(slices: DataFrame, table: str, day) -> DataFrame:
     """Write one day's slice rows into the table, replacing that day's rows.
 
-    Returns the table's rows for the written day(s).
+    Without rows the day ends up empty. Returns the table's rows for the day.
     """
-    spark = slices.sparkSession
+    spark, day = slices.sparkSession, as_date(day)
     ensure_slice_table(spark, table)
-    rows = slices.select(*SLICE_COLUMNS)
-    overwrite_partitions(rows, table, ["event_date"])
-    days = rows.select("event_date").distinct()
-    return read_slices(spark, table).join(days, "event_date", "left_semi")
+    rows = slices.select(*SLICE_COLUMNS).where(F.col("event_date") == F.lit(day))
+    replace_partitions(rows, table, "event_date", [day])
+    return read_slices(spark, table).where(F.col("event_date") == F.lit(day))
 
 
 def feed_quarantine(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
-    """Validate feed rows; write the clean feed and the quarantine as one run
-    of the validated table; return this run's rejected rows with reasons."""
+    """Validate feed rows; write the clean feed and the quarantine in place of
+    the last run's; return the rejected rows with reasons."""
     path = table or table_location(spark, source_dir, "feed_validation")
-    run_id = validation.new_run_id()
     checked = validation.check_feed(read_feed(spark, source_dir).drop("event_date"))
-    validation.write_checked(checked, path, run_id)
-    return validation.read_rejected(spark, path, "feed", run_id)
+    validation.write_checked(checked, path)
+    return validation.read_rejected(spark, path, "feed")
+
+
+def read_clean_feed(
+    spark: SparkSession, source_dir: str, start_date=SPAN_START, end_date=SPAN_END, table: str | None = None
+) -> DataFrame:
+    """The validated feed on UTC days ``start_date``..``end_date``, with ``event_date``.
+
+    Reads what the latest validation stored; validates first if none has run."""
+    path = table or table_location(spark, source_dir, "feed_validation")
+    if not path_exists(spark, path):
+        feed_quarantine(spark, source_dir, path)
+    clean = validation.read_clean(spark, path, "feed")
+    return clean.where(in_days("event_time", start_date, end_date)).withColumn("event_date", utc_date("event_time"))
+
+
+READ_CLEAN_FEED_SQL = f"""
+SELECT *, {Q.utc_day('event_time')} AS event_date FROM feed_actions
+WHERE user_id IS NOT NULL AND action IN ('view', 'like')
+  AND {Q.utc_day('event_time')} BETWEEN DATE '{SPAN_START}' AND DATE '{SPAN_END}'
+"""
+
+
+def feed_deduplicated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feed events counted once: repeated deliveries of an action become one row.
+
+    Rows with the same user, post, action and time are deliveries of one event.
+    The first one received gives the other columns; ``deliveries`` counts all."""
+    feed = read_feed(spark, source_dir).drop("event_date")
+    key = ["user_id", "post_id", "action", "event_time"]
+    others = ["gender", "age", "country", "city", "os", "source", "exp_group"]
+    first = F.min(F.struct("inserted_at", *others)).alias("first")
+    events = feed.groupBy(*key).agg(first, F.count("*").alias("deliveries"))
+    return events.select(*key, *[f"first.{c}" for c in others], "first.inserted_at", "deliveries")
 
 
 def message_quarantine(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
-    """Validate message rows; write clean messages and the quarantine as one
-    run of the validated table; return this run's rejected rows."""
+    """Validate message rows; write clean messages and the quarantine in place
+    of the last run's; return the rejected rows with reasons."""
     path = table or table_location(spark, source_dir, "message_validation")
-    run_id = validation.new_run_id()
     checked = validation.check_messages(read_messages(spark, source_dir).drop("event_date"))
-    validation.write_checked(checked, path, run_id)
-    return validation.read_rejected(spark, path, "messages", run_id)
+    validation.write_checked(checked, path)
+    return validation.read_rejected(spark, path, "messages")
 
 
 # Reference SQL (DuckDB) for the per-user and slice tables.

@@ -429,18 +429,22 @@ def linearization_report(
         long, "value", 0, 1, by=["control_group", "treatment_group", "metric"],
         group_col="_side", alpha=alpha,
     )
+    # A pair without any units still has its two rows.
+    keys = [(int(c), int(t), m) for c, t in pairs for m in ("ctr", "linearized_likes")]
+    asked = spark.createDataFrame(keys, "control_group int, treatment_group int, metric string")
+    tests = asked.join(tests, ["control_group", "treatment_group", "metric"], "left")
     return tests.select(
         "control_group",
         "treatment_group",
         "metric",
-        F.col("n_a").alias("n_control"),
-        F.col("n_b").alias("n_treatment"),
+        F.coalesce("n_a", F.lit(0)).alias("n_control"),
+        F.coalesce("n_b", F.lit(0)).alias("n_treatment"),
         F.col("mean_a").alias("mean_control"),
         F.col("mean_b").alias("mean_treatment"),
         "t",
         "df",
         "p_value",
-        "reject",
+        F.coalesce("reject", F.lit(False)).alias("reject"),
     )
 
 
@@ -470,9 +474,8 @@ FROM ({body}) x
 LINEARIZATION_REPORT_SQL = _linearization_sql()
 
 
-# Largest expanded plan (test x group x day rows) that is broadcast; beyond it
-# the events are salted so no (group, day) key lands in a single task.
-PLAN_BROADCAST_ROWS = 200_000
+# A handful of groups and days key the join with the plan, so each key is spread
+# over this many values of a hash of the user.
 PLAN_SALT = 64
 
 
@@ -480,13 +483,10 @@ def plan_units(feed: DataFrame, plan: DataFrame) -> DataFrame:
     """Units of every planned test: (test_id, exp_group, user_id) with likes,
     views and CTR over that test's window and its two groups.
 
-    The plan is expanded to one row per (test, group, day) of its windows and
-    joined to the events on (group, day). A handful of groups and days would
-    make a shuffle join put whole groups in single tasks, so the expanded
-    plan is counted (it is tiny) and broadcast when within
-    ``PLAN_BROADCAST_ROWS``; a larger plan is replicated over ``PLAN_SALT``
-    salt values and the events spread by a hash of the user. All tests share
-    one scan, filtered to the plan's overall span.
+    Events are first counted per group, user and day. The plan is expanded to one
+    row per (test, group, day) of its windows and for each of ``PLAN_SALT`` salt
+    values, and joined to those counts, so no group's day lands in a single task.
+    All tests share one scan, filtered to the plan's overall span.
     """
     span = plan.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).first()
     if span is None or span["lo"] is None:
@@ -503,22 +503,19 @@ def plan_units(feed: DataFrame, plan: DataFrame) -> DataFrame:
         .select("test_id", "exp_group", F.explode(F.sequence("start_date", "end_date")).alias("_day"))
         .distinct()
     )
-    rows = rows.select("exp_group", "user_id", "action", utc_date("event_time").alias("_day"))
-    if plan_days.count() <= PLAN_BROADCAST_ROWS:
-        joined = rows.join(F.broadcast(plan_days), ["exp_group", "_day"])
-    else:
-        salted_plan = plan_days.select(
-            "*", F.explode(F.sequence(F.lit(0), F.lit(PLAN_SALT - 1))).alias("_salt")
+    daily = (
+        rows.groupBy("exp_group", "user_id", utc_date("event_time").alias("_day"))
+        .agg(
+            F.count_if(F.col("action") == "like").alias("likes"),
+            F.count_if(F.col("action") == "view").alias("views"),
         )
-        salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64("user_id"), F.lit(PLAN_SALT)))
-        joined = salted_rows.join(salted_plan, ["exp_group", "_day", "_salt"])
+        .withColumn("_salt", F.pmod(F.xxhash64("user_id"), F.lit(PLAN_SALT)))
+    )
+    salted_plan = plan_days.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(PLAN_SALT - 1))))
     return (
-        joined.select("test_id", "exp_group", "user_id", "action")
+        daily.join(salted_plan, ["exp_group", "_day", "_salt"])
         .groupBy("test_id", "exp_group", "user_id")
-        .agg(
-            F.count_if(F.col("action") == "like").cast("long").alias("likes"),
-            F.count_if(F.col("action") == "view").cast("long").alias("views"),
-        )
+        .agg(F.sum("likes").cast("long").alias("likes"), F.sum("views").cast("long").alias("views"))
         .withColumn("ctr", ratio("likes", "views"))
     )
 
@@ -527,8 +524,9 @@ def experiment_units_snapshot(
     spark: SparkSession, source_dir: str, table: str | None = None
 ) -> DataFrame:
     """Computes every planned test's units once and stores them in a table
-    partitioned by test_id; a rerun replaces each test's partition."""
-    from feedlens.sources.tables import overwrite_partitions
+    partitioned by test_id; a rerun replaces each test's partition, also where a
+    test no longer has events."""
+    from feedlens.sources.tables import replace_partitions
 
     feed = read_feed(spark, source_dir)
     plan = read_plan(spark, source_dir)
@@ -536,7 +534,10 @@ def experiment_units_snapshot(
     units = plan_units(feed, plan).select(
         "test_id", "exp_group", "user_id", "likes", "views", "ctr"
     )
-    overwrite_partitions(units, path, ["test_id"])
+    # A few files per test, not one from every task; a test's units stay spread.
+    spread = units.repartition("test_id", F.pmod(F.xxhash64("user_id"), F.lit(8)))
+    tests = [r["test_id"] for r in plan.select("test_id").distinct().collect()]
+    replace_partitions(spread, path, "test_id", tests)
     stored = spark.read.parquet(path).withColumn("test_id", F.col("test_id").cast("long"))
     # Only tests of the current plan: partitions of tests dropped from the
     # plan since an earlier run stay on disk but are not part of the answer.
@@ -569,15 +570,13 @@ def planned_tests_report(
     plan = read_plan(spark, source_dir)
     units = plan_units(read_feed(spark, source_dir), plan)
     info = plan.select("test_id", "test_name", "kind", "metric", "control_group", "treatment_group")
-    # One row per planned test (plan_units has checked the plan is small).
-    tagged = units.join(F.broadcast(info), "test_id")
+    tagged = units.join(info, "test_id")
     control_totals = (
         tagged.where(F.col("exp_group") == F.col("control_group"))
         .groupBy("test_id")
         .agg(ratio(F.sum("likes"), F.sum("views")).alias("_g"))
     )
-    # One row per planned test.
-    with_g = tagged.join(F.broadcast(control_totals), "test_id", "left")
+    with_g = tagged.join(control_totals, "test_id", "left")
     value = F.when(
         F.col("metric") == "likes", F.col("likes") - F.col("_g") * F.col("views")
     ).otherwise(F.col("ctr"))
@@ -728,7 +727,7 @@ def sample_ratio_check(spark: SparkSession, source_dir: str, alpha: float = 0.00
     units = plan_units(read_feed(spark, source_dir), plan)
     info = plan.select("test_id", "test_name", "control_group", "treatment_group")
     # One row per planned test.
-    tagged = units.join(F.broadcast(info), "test_id")
+    tagged = units.join(info, "test_id")
     counts = tagged.groupBy("test_id").agg(
         F.count_if(F.col("exp_group") == F.col("control_group")).alias("n_a"),
         F.count_if(F.col("exp_group") == F.col("treatment_group")).alias("n_b"),

@@ -43,7 +43,9 @@ def table_location(spark: SparkSession, source_dir: str, name: str) -> str:
     Tables sit in the shared folder under a key derived from the source path, so
     jobs over different event stores never mix their partitions or progress.
     """
-    key = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    # Only a local path depends on the working directory.
+    place = source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
+    key = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/feedlens-tables/{key}/{name}"
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlens.session import reliable_checkpoint
 from feedlens.sources.schemas import SLICE_SCHEMA
 
 
@@ -67,6 +68,31 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
     )
 
 
+def empty_partitions(df: DataFrame, path: str, column: str, values) -> None:
+    """Leave the partitions of ``values`` without rows, where the table has them.
+
+    Dynamic overwrite keeps partitions that the new rows don't touch; a load
+    that has no rows for a partition calls this to replace it all the same.
+    ``df`` gives the columns.
+    """
+    for value in values:
+        folder = f"{path}/{column}={value}"
+        if path_exists(df.sparkSession, folder):
+            df.limit(0).drop(column).write.mode("overwrite").parquet(folder)
+
+
+def replace_partitions(df: DataFrame, path: str, column: str, values) -> None:
+    """Replace the partitions of ``values`` by ``df``, also those it has no rows for.
+
+    The rows are computed once, into a checkpoint, since both the write and the
+    list of partitions with rows need them.
+    """
+    rows = reliable_checkpoint(df)
+    overwrite_partitions(rows, path, [column])
+    there = {r[0] for r in rows.select(column).distinct().collect()}
+    empty_partitions(rows, path, column, [v for v in values if v not in there])
+
+
 def read_slices(spark: SparkSession, path: str) -> DataFrame:
     """The slice table under its declared schema."""
     return spark.read.schema(SLICE_SCHEMA).parquet(path).select(*SLICE_SCHEMA.fieldNames())

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from feedlens.operators import validation
 from feedlens.plans import etl
 from feedlens.sources import tables
 from feedlens.sources.events import read_table
@@ -36,19 +37,19 @@ def test_backfill_resumes_after_a_stop(spark, scratch, monkeypatch):
     expected = _rows(etl.daily_slice_backfill(spark, source, "2025-04-01", "2025-04-20", clean, 5))
 
     crashed = os.path.join(scratch, "crashed")
-    real = etl.overwrite_partitions
+    real = etl.replace_partitions
     calls = {"n": 0}
 
-    def failing(df, path, cols):
+    def failing(df, path, column, values):
         calls["n"] += 1
         if calls["n"] == 3:
             raise RuntimeError("stopped mid-run")
-        return real(df, path, cols)
+        return real(df, path, column, values)
 
-    monkeypatch.setattr(etl, "overwrite_partitions", failing)
+    monkeypatch.setattr(etl, "replace_partitions", failing)
     with pytest.raises(RuntimeError):
         etl.daily_slice_backfill(spark, source, "2025-04-01", "2025-04-20", crashed, 5)
-    monkeypatch.setattr(etl, "overwrite_partitions", real)
+    monkeypatch.setattr(etl, "replace_partitions", real)
     resumed = _rows(etl.daily_slice_backfill(spark, source, "2025-04-01", "2025-04-20", crashed, 5))
     assert resumed == expected
 
@@ -69,8 +70,8 @@ def test_write_partition_replaces_only_its_day(spark, scratch):
     other = etl.slices_for_days(spark, source, "2025-04-29", "2025-04-29")
     tables.ensure_slice_table(spark, table)
     other.unionByName(day).unionByName(day).write.mode("append").partitionBy("event_date").parquet(table)
-    once = _rows(etl.write_daily_partition(day, table))
-    twice = _rows(etl.write_daily_partition(day, table))
+    once = _rows(etl.write_daily_partition(day, table, "2025-04-30"))
+    twice = _rows(etl.write_daily_partition(day, table, "2025-04-30"))
     assert once == twice == _rows(day)
     kept = tables.read_slices(spark, table).where(F.col("event_date") == dt.date(2025, 4, 29))
     assert _rows(kept) == _rows(other)
@@ -90,17 +91,6 @@ def test_late_row_refresh_is_idempotent_and_matches_full_rebuild(spark, scratch)
         etl.late_row_slice_refresh(spark, source, "2025-06-01 00:00:00", "2025-06-02 00:00:00", table)
 
 
-def test_quarantine_splits_the_input_exactly(spark):
-    source = data_dir("odd")
-    rejected = etl.feed_quarantine(spark, source)
-    feed = read_table(spark, source, "feed_actions")
-    assert rejected.count() + feed.where(
-        F.col("user_id").isNotNull() & F.col("event_time").isNotNull() & F.col("action").isin("view", "like")
-    ).count() == feed.count()
-    reasons = {r["reason"] for r in rejected.select("reason").distinct().collect()}
-    assert reasons <= {"missing_key", "bad_action"}
-
-
 def test_feed_stream_survives_a_restart(spark, scratch):
     t0 = dt.datetime(2025, 3, 1, 10, tzinfo=dt.timezone.utc)
 
@@ -158,15 +148,58 @@ def test_slice_stream_restart_matches_batch_slices(spark, scratch):
     assert _rows(tables.read_slices(spark, table)) == _rows(want.select(*tables.read_slices(spark, table).columns))
 
 
-def test_clean_and_quarantine_tables_partition_the_input(spark, scratch):
-    from feedlens.operators import validation
+def test_days_without_events_end_up_empty(spark, scratch):
+    source = data_dir("sf0.01")
+    table = os.path.join(scratch, "slices")
+    stale = etl.slices_for_days(spark, source, "2025-04-30", "2025-04-30")
+    moved = stale.withColumn("event_date", F.lit(dt.date(2025, 6, 1)))
+    tables.ensure_slice_table(spark, table)
+    moved.write.mode("append").partitionBy("event_date").parquet(table)
+    assert etl.daily_slice_etl(spark, source, "2025-06-02", table).count() == 0
+    etl.write_daily_partition(moved, table, "2025-06-01")
+    assert etl.write_daily_partition(moved.limit(0), table, "2025-06-01").count() == 0
+
 
-    source = data_dir("odd")
+def test_completed_backfill_rebuilds_when_called_again(spark, scratch):
+    source = data_dir("sf0.01")
+    table = os.path.join(scratch, "slices")
+    first = _rows(etl.daily_slice_backfill(spark, source, "2025-04-01", "2025-04-03", table))
+    again = etl.slices_for_days(spark, source, "2025-04-02", "2025-04-02")
+    again.write.mode("append").partitionBy("event_date").parquet(table)  # a day loaded twice
+    assert _rows(etl.daily_slice_backfill(spark, source, "2025-04-01", "2025-04-03", table)) == first
+
+
+def test_refresh_refuses_an_older_cutoff(spark, scratch):
+    table = os.path.join(scratch, "slices")
+    etl.record_cutoff(spark, table, "2025-05-01 00:00:00")
+    assert etl.recorded_cutoff(spark, table) == dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)
+    with pytest.raises(ValueError):
+        etl.late_row_slice_refresh(spark, data_dir("odd"), "2025-04-20 00:00:00", "2025-04-25 00:00:00", table)
+
+
+@pytest.mark.parametrize("kind", ["feed", "messages"])
+def test_clean_and_rejected_rows_are_the_input_after_every_run(spark, scratch, kind):
+    job = {"feed": etl.feed_quarantine, "messages": etl.message_quarantine}[kind]
+    stored = read_table(spark, data_dir("odd"), {"feed": "feed_actions", "messages": "message_actions"}[kind])
+    path = os.path.join(scratch, "validated")
+    for _ in range(2):
+        rejected = job(spark, data_dir("odd"), path)
+        clean = validation.read_clean(spark, path, kind)
+        assert _rows(clean.union(rejected.drop("reason"))) == _rows(stored)
+
+
+def test_input_without_bad_rows_leaves_an_empty_quarantine(spark, scratch):
     path = os.path.join(scratch, "validated")
-    rejected = etl.message_quarantine(spark, source, path)
-    runs = [r["run"] for r in spark.read.parquet(validation.clean_table(path)).select("run").distinct().collect()]
-    assert len(runs) == 1
-    clean = validation.read_clean(spark, path, "messages", runs[0])
-    messages = read_table(spark, source, "message_actions")
-    assert clean.count() + rejected.count() == messages.count()
-    assert clean.where(F.col("receiver_id").isNull()).count() == 0
+    feed = read_table(spark, data_dir("odd"), "feed_actions")
+    validation.write_checked(validation.check_feed(feed), path)
+    good = feed.where("user_id is not null and event_time is not null and action in ('view', 'like')")
+    validation.write_checked(validation.check_feed(good), path)
+    assert validation.read_rejected(spark, path, "feed").count() == 0
+    assert validation.read_clean(spark, path, "feed").count() == good.count()
+
+
+def test_deliveries_of_one_event_become_one_row(spark):
+    feed = read_table(spark, data_dir("odd"), "feed_actions")
+    events = etl.feed_deduplicated(spark, data_dir("odd")).collect()
+    assert sum(r["deliveries"] for r in events) == feed.count()
+    assert len(events) == feed.select("user_id", "post_id", "action", "event_time").distinct().count()

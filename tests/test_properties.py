@@ -176,12 +176,25 @@ def test_slot_split_previous_event_matches_plain_window(spark):
     assert got == want
 
 
-def test_resampled_draws_same_with_shuffled_join(spark, monkeypatch):
+def test_resampled_draws_are_distinct_units_and_ignore_partitioning(spark):
     units = _units(spark, 90).where(F.col("ctr").isNotNull())
-    broadcast = sorted(R.resampled_draws(units, [1, 2], 20, 15, seed=5).collect())
-    monkeypatch.setattr(R, "BROADCAST_UNITS", 0)
-    shuffled = sorted(R.resampled_draws(units, [1, 2], 20, 15, seed=5).collect())
-    assert broadcast == shuffled
+    draws = R.resampled_draws(units, [1, 2], 20, 15, seed=5).collect()
+    assert sorted(draws) == sorted(R.resampled_draws(units.repartition(5), [1, 2], 20, 15, seed=5).collect())
+    assert len({(r["replicate"], r["exp_group"], r["user_id"]) for r in draws}) == len(draws) == 2 * 20 * 15
+
+
+def test_bootstrap_spreads_units_before_the_replicates(spark):
+    plan = R.poisson_bootstrap(_units(spark, 90), 50)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("RepartitionByExpression")
+
+
+def test_keys_without_metric_values_stay_in_the_tests(spark):
+    rows = [("x", 1, 0.5), ("x", 1, 0.7), ("x", 2, 0.1), ("x", 2, 0.2), ("likes only", 1, None), ("likes only", 2, None)]
+    from feedlens.operators.hypothesis import welch_t_test
+
+    frame = spark.createDataFrame(rows, "k string, exp_group int, ctr double")
+    found = {r["k"]: (r["n_a"], r["n_b"], r["p_value"] is None, r["reject"]) for r in welch_t_test(frame, "ctr", 1, 2, by=["k"]).collect()}
+    assert found["likes only"] == (0, 0, True, False) and found["x"][:2] == (2, 2)
 
 
 def test_slices_from_batch_partials_match_slices_of_all_rows(spark):

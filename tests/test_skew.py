@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from feedlens.operators import units
 from feedlens.operators.sessions import sessionize
 from feedlens.plans import experiments
 from feedlens.sources.events import read_feed, read_plan
@@ -15,13 +16,15 @@ def _sorted(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda t: [(v is None, str(v)) for v in t])
 
 
-def test_salted_plan_join_matches_broadcast(spark, monkeypatch):
+def test_units_of_all_tests_match_those_of_each(spark):
     source = data_dir("odd")
     feed, plan = read_feed(spark, source), read_plan(spark, source)
-    broadcast = _sorted(experiments.plan_units(feed, plan))
-    monkeypatch.setattr(experiments, "PLAN_BROADCAST_ROWS", 0)
-    salted = _sorted(experiments.plan_units(feed, plan))
-    assert salted == broadcast
+    together = experiments.plan_units(feed, plan).collect()
+    for test in plan.collect():
+        groups = (test["control_group"], test["treatment_group"])
+        alone = units.user_ctr(feed, test["start_date"], test["end_date"], groups)
+        own = [(r["exp_group"], r["user_id"], r["likes"], r["views"]) for r in together if r["test_id"] == test["test_id"]]
+        assert sorted(own, key=str) == sorted(map(tuple, alone.select("exp_group", "user_id", "likes", "views").collect()), key=str)
 
 
 def test_hot_user_sessions_match_plain_window(spark):
