@@ -29,7 +29,7 @@ class WordIds(dict):
     words in turn. That lets frequent words be encoded once.
     """
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 1_000_000):
         super().__init__()
         self._tokenizer, self._most = Tokenizer.from_file(path), most
         if self._encode(b"two  words.") != b"".join(map(self._encode, (b"two", b"words."))):
