@@ -90,7 +90,7 @@ def corpus_token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return token_counts.token_totals(spark, table)
 
 
-def document_quality(spark: SparkSession, source_dir: str, most_labels: int = 8000) -> DataFrame:
+def document_quality(spark: SparkSession, source_dir: str, most_labels: int = 6000) -> DataFrame:
     """Probability that each document is of good quality.
 
     The model learns from up to ``most_labels`` labelled documents; a third of

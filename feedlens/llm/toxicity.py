@@ -9,7 +9,6 @@ their length are hits, and a calibrated curve turns the hits into a score.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -123,37 +122,45 @@ def fit_toxicity(
     which hits are ``precision`` times as frequent in toxic texts. Without enough
     toxic texts to train a dictionary no text is toxic.
     """
-    words = [(windows(text), label) for text, label in texts]
-    pairs = (set(), set())
-    for own, label in words:
-        pairs[label].update(zip([b"", *own], own))
-    follows = [Counter(word for _, word in p) for p in pairs]
-    n = [max(1, len(p)) for p in pairs]
-    ratio = lambda w: (follows[1][w] / n[1]) / ((follows[0][w] + 0.5) / n[0])
-    toxic = [w for w, c in follows[1].items() if c >= contexts and ratio(w) >= typical]
-    ordinary = [w for w, _ in sorted(follows[0].items(), key=lambda x: (-x[1], x[0]))[:20_000] if ratio(w) < 2]
+    numbers: dict[bytes, int] = {b"": 0}
+    coded = [
+        np.fromiter((numbers.setdefault(w, len(numbers)) for w in windows(text)), dtype=np.int64) for text, _ in texts
+    ]
+    words, labels = list(numbers), np.array([label for _, label in texts], dtype=np.int64)
+    counts, follows, n = [], [], []
+    for label in (0, 1):
+        own = [c for c, y in zip(coded, labels) if y == label] + [np.zeros(0, dtype=np.int64)]
+        pairs = np.unique(np.concatenate([(np.r_[0, c[:-1]][: len(c)] << 32) | c for c in own]))
+        counts.append(np.bincount(np.concatenate(own), minlength=len(words)))
+        follows.append(np.bincount(pairs & 0xFFFFFFFF, minlength=len(words)))
+        n.append(max(1, len(pairs)))
+    ratio = (follows[1] / n[1]) / ((follows[0] + 0.5) / n[0])
+    toxic = sorted((words[i], follows[1][i]) for i in np.flatnonzero((follows[1] >= contexts) & (ratio >= typical)))
+    common = np.argsort(-follows[0], kind="stable")[:20_000]
+    ordinary = [words[i] for i in common if ratio[i] < 2 and follows[0][i]]
     try:
         trained = [
             zstandard.train_dictionary(size, samples).as_bytes()
             for samples in (
-                [_filled(w) for w in sorted(toxic) for _ in range(min(follows[1][w], 20))],
+                [_filled(w) for w, c in toxic for _ in range(min(c, 20))],
                 [_filled(w) for w in ordinary],
             )
         ]
     except (zstandard.ZstdError, ValueError):  # too few samples
         return ToxicityModel(b"", b"", [], (-10.0, 0.0, 0.0))
     gains = _gains(*trained)
-    reached, total = np.zeros((2, LONGEST + 1, len(GAINS))), np.ones(2)
-    for own, label in words:
-        total[label] += len(own)
-        for word, count in Counter(own).items():
-            reached[label, min(len(word), LONGEST), : max(0, gains[word])] += count
+    gain = np.array([0, *(gains[w] for w in words[1:])])
+    length = np.minimum([len(w) for w in words], LONGEST)
+    reached = np.zeros((2, LONGEST + 1, len(GAINS)))
+    for label in (0, 1):
+        for column, least in enumerate(GAINS):
+            reached[label, :, column] = np.bincount(length, counts[label] * (gain >= least), LONGEST + 1)
+    total = [max(1, c.sum()) for c in counts]
     enough = reached[1] / total[1] >= precision * (reached[0] + 1) / total[0]
     thresholds = [GAINS[int(e.argmax())] if e.any() else NEVER for e in enough]
-    model = ToxicityModel(*trained, thresholds)
-    measures = np.array([_measures(*model.hits(text)) for text, _ in texts])
-    curve = _logistic(measures, np.array([label for _, label in texts], dtype=np.float64))
-    return ToxicityModel(*trained, thresholds, tuple(curve.tolist()))
+    hit = gain >= np.array(thresholds)[length]
+    measures = np.array([_measures(int(hit[c].sum()), len(c)) for c in coded])
+    return ToxicityModel(*trained, thresholds, tuple(_logistic(measures, labels.astype(np.float64)).tolist()))
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
