@@ -181,3 +181,30 @@ def slices_from_partials(feed_partials: DataFrame, pair_partials: DataFrame) ->
     exact; repeated feed keys are added by the per-user aggregation itself."""
     pairs = pair_partials.groupBy(*USER_KEYS, "receiver_id").agg(F.sum("n").cast("long").alias("n"))
     return dimension_slices(user_daily_from_counts(feed_partials, pairs))
+
+
+def compare_slices(right: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per day: right slices, stored ones that differ, lack or are in excess, and
+    the views, likes and messages that the stored ones miss."""
+    sides = right.withColumn("_right", F.lit(1)).unionByName(stored.withColumn("_right", F.lit(0)))
+    is_right = F.col("_right") == 1
+
+    def gap(counter):
+        return F.coalesce(F.sum(F.when(is_right, F.col(counter)).otherwise(-F.col(counter))), F.lit(0))
+
+    # Grouping also pairs the slices whose value is NULL.
+    pairs = sides.groupBy("event_date", "dimension", "dimension_value").agg(
+        F.count_if(is_right).alias("_n_right"),
+        F.count_if(~is_right).alias("_n_stored"),
+        *[gap(c).alias(c) for c in SLICE_COUNTERS],
+    )
+    differs = F.col("_n_right") != F.col("_n_stored")
+    for counter in SLICE_COUNTERS:
+        differs = differs | (F.col(counter) != 0)
+    by_gender = F.col("dimension") == "gender"
+    missing = {"missing_views": "views", "missing_likes": "likes", "missing_messages": "messages_sent"}
+    return pairs.groupBy("event_date").agg(
+        F.sum("_n_right").alias("slices"),
+        F.count_if(differs).alias("wrong_slices"),
+        *[F.coalesce(F.sum(F.when(by_gender, F.col(c))), F.lit(0)).alias(name) for name, c in missing.items()],
+    )

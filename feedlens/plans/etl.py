@@ -18,7 +18,7 @@ from feedlens.functions.dates import as_date, as_instant, days_between, in_days,
 from feedlens.operators import activity as A
 from feedlens.operators import validation
 from feedlens.plans import sqltext as Q
-from feedlens.session import table_location
+from feedlens.session import reliable_checkpoint, table_location
 from feedlens.sources.events import read_feed, read_messages, read_profiles
 from feedlens.sources.schemas import SLICE_SCHEMA
 from feedlens.sources.tables import (
@@ -235,6 +235,26 @@ def late_row_slice_refresh(
     return read_slices(spark, path).where(F.col("event_date").isin(days))
 
 
+def slice_table_audit(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Compares the slice table with the events, reports per day what is wrong or
+    missing, and rebuilds the wrong days.
+
+    Right days are left as they are, so a second run finds nothing and writes
+    nothing. Days that only the table has are emptied and not reported."""
+    path = table or table_location(spark, source_dir, "daily_slices")
+    ensure_slice_table(spark, path)
+    # Both the comparison and the repair need the right rows.
+    right = reliable_checkpoint(A.slices(read_feed(spark, source_dir), read_messages(spark, source_dir)))
+    # The report describes the table before the repair.
+    report = reliable_checkpoint(A.compare_slices(right, read_slices(spark, path)))
+    # At most one value per day of history.
+    wrong = [r["event_date"] for r in report.where("wrong_slices > 0").select("event_date").collect()]
+    if wrong:
+        rebuilt = right.where(F.col("event_date").isin(wrong)).select(*SLICE_COLUMNS)
+        replace_partitions(rebuilt, path, "event_date", wrong)
+    return report.where("slices > 0")
+
+
 def write_daily_partition(slices: DataFrame, table: str, day) -> DataFrame:
     """Write one day's slice rows into the table, replacing that day's rows.
 
@@ -340,7 +360,8 @@ WITH f AS (
 )"""
 
 
-def _slices_sql(where: str = "TRUE") -> str:
+def slices_sql(where: str = "TRUE") -> str:
+    """Slice rows of the events that meet a condition."""
     parts = [
         f"SELECT event_date, '{d}' AS dimension, CAST({d} AS VARCHAR) AS dimension_value, "
         "CAST(sum(views) AS BIGINT) AS views, CAST(sum(likes) AS BIGINT) AS likes, "
@@ -399,11 +420,11 @@ WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.event_date = r.event_date AND s.user_i
 
 USER_DAILY_SQL = _user_daily_sql() + "\nSELECT * FROM u"
 
-DIMENSION_SLICES_SQL = _slices_sql()
+DIMENSION_SLICES_SQL = slices_sql()
 
-DAILY_SLICE_ETL_SQL = _slices_sql(Q.in_days("event_time", "2025-04-30", "2025-04-30"))
+DAILY_SLICE_ETL_SQL = slices_sql(Q.in_days("event_time", "2025-04-30", "2025-04-30"))
 
-DAILY_SLICE_BACKFILL_SQL = _slices_sql(Q.in_days("event_time", SPAN_START, SPAN_END))
+DAILY_SLICE_BACKFILL_SQL = slices_sql(Q.in_days("event_time", SPAN_START, SPAN_END))
 
 LATE_ROW_SLICE_REFRESH_SQL = (
     _user_daily_sql(

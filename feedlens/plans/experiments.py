@@ -479,9 +479,9 @@ LINEARIZATION_REPORT_SQL = _linearization_sql()
 PLAN_SALT = 64
 
 
-def plan_units(feed: DataFrame, plan: DataFrame) -> DataFrame:
-    """Units of every planned test: (test_id, exp_group, user_id) with likes,
-    views and CTR over that test's window and its two groups.
+def plan_units_daily(feed: DataFrame, plan: DataFrame, *carried: str) -> DataFrame:
+    """Likes and views of every planned test per (test_id, exp_group, user_id) and
+    day, for its window and its two groups, with the ``carried`` columns of the plan.
 
     Events are first counted per group, user and day. The plan is expanded to one
     row per (test, group, day) of its windows and for each of ``PLAN_SALT`` salt
@@ -493,18 +493,14 @@ def plan_units(feed: DataFrame, plan: DataFrame) -> DataFrame:
         rows = feed.limit(0)
     else:
         rows = feed.where(in_days("event_time", span["lo"], span["hi"]))
+    groups = F.explode(F.array("control_group", "treatment_group")).alias("exp_group")
     plan_days = (
-        plan.select(
-            "test_id",
-            F.explode(F.array("control_group", "treatment_group")).alias("exp_group"),
-            "start_date",
-            "end_date",
-        )
-        .select("test_id", "exp_group", F.explode(F.sequence("start_date", "end_date")).alias("_day"))
+        plan.select("*", groups)
+        .select("test_id", "exp_group", *carried, F.explode(F.sequence("start_date", "end_date")).alias("event_date"))
         .distinct()
     )
     daily = (
-        rows.groupBy("exp_group", "user_id", utc_date("event_time").alias("_day"))
+        rows.groupBy("exp_group", "user_id", utc_date("event_time").alias("event_date"))
         .agg(
             F.count_if(F.col("action") == "like").alias("likes"),
             F.count_if(F.col("action") == "view").alias("views"),
@@ -512,8 +508,14 @@ def plan_units(feed: DataFrame, plan: DataFrame) -> DataFrame:
         .withColumn("_salt", F.pmod(F.xxhash64("user_id"), F.lit(PLAN_SALT)))
     )
     salted_plan = plan_days.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(PLAN_SALT - 1))))
+    return daily.join(salted_plan, ["exp_group", "event_date", "_salt"]).drop("_salt")
+
+
+def plan_units(feed: DataFrame, plan: DataFrame) -> DataFrame:
+    """Units of every planned test: (test_id, exp_group, user_id) with likes,
+    views and CTR over that test's window and its two groups."""
     return (
-        daily.join(salted_plan, ["exp_group", "_day", "_salt"])
+        plan_units_daily(feed, plan)
         .groupBy("test_id", "exp_group", "user_id")
         .agg(F.sum("likes").cast("long").alias("likes"), F.sum("views").cast("long").alias("views"))
         .withColumn("ctr", ratio("likes", "views"))
