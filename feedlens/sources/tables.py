@@ -23,23 +23,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def partition_dates(spark: SparkSession, path: str, glob_suffix: str = "") -> list:
-    """Dates of the ``event_date=`` folders under ``path`` matching
-    ``event_date=*<glob_suffix>``; a file listing, no Spark job."""
-    import datetime as dt
-
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/event_date=*{glob_suffix}")
+def subfolder_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of the ``column=`` folders directly under ``path``; a file listing, no Spark job."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{column}=*")
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern) or []
-    dates = set()
-    for status in found:
-        p = status.getPath()
-        while p is not None and not p.getName().startswith("event_date="):
-            p = p.getParent()
-        if p is not None:
-            dates.add(dt.date.fromisoformat(p.getName().split("=", 1)[1]))
-    return sorted(dates)
+    return [s.getPath().getName().split("=", 1)[1] for s in fs.globStatus(pattern) or []]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def ensure_table(spark: SparkSession, path: str, schema, partition_cols: list[str]) -> None:

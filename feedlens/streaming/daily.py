@@ -4,16 +4,16 @@ Both jobs read event files as they land (in arrival order) and keep a
 partitioned table current, late rows included. Each micro-batch is handled in
 ``foreachBatch``:
 
-1. the batch is staged in partitions keyed by (event_date, batch_id); a batch
-   replayed after a failure overwrites its own staging partitions, so it is
-   never counted twice;
-2. the days the batch touched (its staging folders) are recomputed from
-   everything staged for them, and only those day partitions of the output
-   table are replaced.
-
-Progress is the stream's checkpoint; a restart resumes after the last
-committed batch. No watermark drops late rows: a row counts on its event day
-whenever it arrives.
+1. the batch's counts are added to the latest earlier state of each day it
+   touches and stored as that day's state as of this batch, so a batch reads one
+   state per touched day, however many batches came before;
+2. the touched days of the output table are computed from their new states, and
+   only those day partitions are replaced.
+
+A batch replayed after a failure starts from the same earlier states and
+overwrites its own, so it is never counted twice. Progress is the stream's
+checkpoint; a restart resumes after the last committed batch. No watermark drops
+late rows: a row counts on its event day whenever it arrives.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from feedlens.sources.tables import (
     ensure_slice_table,
     ensure_table,
     overwrite_partitions,
-    partition_dates,
+    remove_folder,
+    subfolder_values,
 )
 
 FEED_DAILY_COLUMNS = ["event_date", "dau", "views", "likes"]
@@ -43,9 +44,52 @@ def _landing_stream(spark: SparkSession, path: str, schema, files_per_batch: int
     )
 
 
-def _touched(spark: SparkSession, staging: str, batch_id: int) -> list:
-    """Event days the batch staged, read from its partition folders."""
-    return partition_dates(spark, staging, f"/batch_id={int(batch_id)}")
+class _DayStates:
+    """Mergeable counts per event day, one version for each batch that changed it.
+
+    The version before a batch's own is kept for its replay. Older ones are removed
+    if this run wrote them."""
+
+    def __init__(self, path: str, sums: list[str]):
+        self.path, self.sums = path, sums
+        self.written: dict[str, list[int]] = {}
+
+    def _folder(self, day: str, version: int) -> str:
+        return f"{self.path}/event_date={day}/batch_id={version}"
+
+    def _read(self, spark: SparkSession, folders: list[str], schema) -> DataFrame:
+        states = spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return states.select(*schema.names)
+
+    def add(self, counts: DataFrame, days: list[str], batch_id: int) -> DataFrame:
+        """Adds a batch's ``counts`` of ``days``; returns these days' new states."""
+        spark, keys = counts.sparkSession, [c for c in counts.columns if c not in self.sums]
+        earlier = []
+        for day in days:
+            versions = [int(v) for v in subfolder_values(spark, f"{self.path}/event_date={day}", "batch_id")]
+            before = [v for v in versions if v < batch_id]
+            if before:
+                earlier.append(self._folder(day, max(before)))
+        if earlier:
+            counts = counts.unionByName(self._read(spark, earlier, counts.schema))
+        state = counts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in self.sums])
+        # Few files for each day, and more than one task for a large day.
+        state = state.hint("rebalance", "event_date")
+        overwrite_partitions(state.withColumn("batch_id", F.lit(batch_id)), self.path, ["event_date", "batch_id"])
+        return self._read(spark, [self._folder(day, batch_id) for day in days], counts.schema)
+
+    def committed(self, spark: SparkSession, days: list[str], batch_id: int) -> None:
+        for day in days:
+            mine = self.written.setdefault(day, [])
+            mine.append(batch_id)
+            while len(mine) > 2:
+                remove_folder(spark, self._folder(day, mine.pop(0)))
+
+
+def _touched(batch: DataFrame) -> list[str]:
+    """Event days of a batch's rows, as text; reads only their times."""
+    days = batch.where("event_date IS NOT NULL").select(F.col("event_date").cast("string").alias("day"))
+    return sorted(r["day"] for r in days.distinct().collect())
 
 
 def _run(query_builder, trigger_once: bool):
@@ -61,44 +105,34 @@ def feed_daily_stream(
     landing: str,
     table: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 64,
     until_caught_up: bool = True,
 ):
     """Streaming feed counters per event day: DAU, views and likes.
 
-    Staging holds per-batch partial counts per (event_date, user_id), far
-    smaller than the events; a touched day's totals are re-derived from its
-    staged partials. With ``until_caught_up`` the query processes what has
-    landed and stops; otherwise it keeps running and the handle is returned.
+    A day's state holds counts per user, far smaller than the events. With
+    ``until_caught_up`` the query processes what has landed and stops; otherwise it
+    keeps running and the handle is returned.
     """
-    staging = f"{table}/_staging"
+    states = _DayStates(f"{table}/_states", ["views", "likes"])
     out_schema = "event_date date, dau long, views long, likes long"
     ensure_table(spark, table, spark.createDataFrame([], out_schema).schema, ["event_date"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        partial = (
-            batch.groupBy("event_date", "user_id")
-            .agg(
-                F.count_if(F.col("action") == "view").cast("long").alias("views"),
-                F.count_if(F.col("action") == "like").cast("long").alias("likes"),
-            )
-            .withColumn("batch_id", F.lit(int(batch_id)))
+        days = _touched(batch)
+        if not days:
+            return
+        counts = batch.where("event_date IS NOT NULL").groupBy("event_date", "user_id").agg(
+            F.count_if(F.col("action") == "view").alias("views"),
+            F.count_if(F.col("action") == "like").alias("likes"),
+        )
+        totals = (
+            states.add(counts, days, batch_id)
+            .groupBy("event_date")
+            .agg(F.count("*").alias("dau"), F.sum("views").alias("views"), F.sum("likes").alias("likes"))
         )
-        overwrite_partitions(partial, staging, ["event_date", "batch_id"])
-        days = _touched(spark, staging, batch_id)
-        if days:
-            staged = spark.read.parquet(staging).where(F.col("event_date").isin(days))
-            totals = (
-                staged.groupBy("event_date", "user_id")
-                .agg(F.sum("views").alias("views"), F.sum("likes").alias("likes"))
-                .groupBy("event_date")
-                .agg(
-                    F.count(F.lit(1)).alias("dau"),
-                    F.sum("views").cast("long").alias("views"),
-                    F.sum("likes").cast("long").alias("likes"),
-                )
-            )
-            overwrite_partitions(totals.select(*FEED_DAILY_COLUMNS), table, ["event_date"])
+        overwrite_partitions(totals.select(*FEED_DAILY_COLUMNS), table, ["event_date"])
+        states.committed(batch.sparkSession, days, batch_id)
 
     stream = _landing_stream(spark, landing, FEED_SCHEMA, files_per_batch)
     builder = (
@@ -112,28 +146,23 @@ def read_feed_daily(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*FEED_DAILY_COLUMNS)
 
 
-_STAGED = ["kind", "event_date", "user_id", "gender", "age", "os", "receiver_id", "views", "likes", "n"]
-
-
 def slice_stream(
     spark: SparkSession,
     feed_landing: str,
     message_landing: str,
     table: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 64,
     until_caught_up: bool = True,
 ):
     """Streaming slice table: feed and message files read as one stream; each
-    touched day's slices are recomputed from everything received for that day
-    so far and replace that day's partition.
+    touched day's slices are recomputed from its state and replace that day's
+    partition.
 
-    Staging keeps mergeable partial counts, not rows: per batch, feed views
-    and likes per user key, and messages per (sender key, receiver), both
-    partitioned by (event_date, batch_id). Partials of a day from all batches
-    are added up before the slices are formed, so distinct counts stay exact.
+    A day's state holds feed views and likes per user key, and messages per
+    (sender key, receiver), so distinct counts stay exact.
     """
-    staging = f"{table}/_staging"
+    states = _DayStates(f"{table}/_states", ["views", "likes", "n"])
     ensure_slice_table(spark, table)
     feed = _landing_stream(spark, feed_landing, FEED_SCHEMA, files_per_batch).select(
         F.lit("feed").alias("kind"),
@@ -157,23 +186,23 @@ def slice_stream(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        days = _touched(batch)
+        if not days:
+            return
         # One aggregation covers both kinds: feed rows carry no receiver, so
         # they group per user key; message rows group per (key, receiver).
-        partial = batch.groupBy("kind", *A.USER_KEYS, "receiver_id").agg(
-            F.count_if(F.col("action") == "view").cast("long").alias("views"),
-            F.count_if(F.col("action") == "like").cast("long").alias("likes"),
-            F.count(F.lit(1)).cast("long").alias("n"),
+        counts = batch.where("event_date IS NOT NULL").groupBy("kind", *A.USER_KEYS, "receiver_id").agg(
+            F.count_if(F.col("action") == "view").alias("views"),
+            F.count_if(F.col("action") == "like").alias("likes"),
+            F.count("*").alias("n"),
+        )
+        state = states.add(counts, days, batch_id)
+        fresh = A.slices_from_partials(
+            state.where(F.col("kind") == "feed").select(*A.USER_KEYS, "views", "likes"),
+            state.where(F.col("kind") == "message").select(*A.USER_KEYS, "receiver_id", "n"),
         )
-        staged_batch = partial.select(*_STAGED).withColumn("batch_id", F.lit(int(batch_id)))
-        overwrite_partitions(staged_batch, staging, ["event_date", "batch_id"])
-        days = _touched(spark, staging, batch_id)
-        if days:
-            staged = spark.read.parquet(staging).where(F.col("event_date").isin(days))
-            fresh = A.slices_from_partials(
-                staged.where(F.col("kind") == "feed").select(*A.USER_KEYS, "views", "likes"),
-                staged.where(F.col("kind") == "message").select(*A.USER_KEYS, "receiver_id", "n"),
-            )
-            overwrite_partitions(fresh.select(*SLICE_SCHEMA.fieldNames()), table, ["event_date"])
+        overwrite_partitions(fresh.select(*SLICE_SCHEMA.fieldNames()), table, ["event_date"])
+        states.committed(batch.sparkSession, days, batch_id)
 
     builder = (
         feed.unionByName(messages)

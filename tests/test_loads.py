@@ -118,6 +118,26 @@ def test_feed_stream_survives_a_restart(spark, scratch):
     assert got == {dt.date(2025, 3, 1): (2, 3, 1), dt.date(2025, 3, 2): (3, 1, 1)}
 
 
+def test_replayed_batch_is_counted_once(spark, scratch):
+    states = daily._DayStates(os.path.join(scratch, "states"), ["views"])
+
+    def add(batch_id, user, views):
+        schema = "event_date date, user_id long, views long"
+        counts = spark.createDataFrame([(dt.date(2025, 3, 1), user, views)], schema)
+        rows = states.add(counts, ["2025-03-01"], batch_id).collect()
+        return sorted((r["user_id"], r["views"]) for r in rows)
+
+    assert add(0, 7, 2) == [(7, 2)]
+    assert add(1, 7, 3) == [(7, 5)]
+    assert add(1, 7, 3) == [(7, 5)]
+    for batch_id in (0, 1):
+        states.committed(spark, ["2025-03-01"], batch_id)
+    assert add(2, 8, 1) == [(7, 5), (8, 1)]
+    states.committed(spark, ["2025-03-01"], 2)
+    # The state before the last batch stays for its replay, older ones go.
+    assert sorted(tables.subfolder_values(spark, f"{states.path}/event_date=2025-03-01", "batch_id")) == ["1", "2"]
+
+
 def test_slice_stream_restart_matches_batch_slices(spark, scratch):
     from feedlens.operators import activity as A
     from feedlens.sources.events import read_feed, read_messages
