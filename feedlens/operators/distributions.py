@@ -110,27 +110,25 @@ def box_stats(df: DataFrame, value: str, by: Iterable[str] = ("exp_group",)) ->
     return _whiskers(df, value, by, quartiles)
 
 
+# The sketch returns the value at rank ceil(q n). Just above the lower quartile, that
+# is always the whole rank nearest to its exact position, (n - 1) q + 1.
+SKETCH_QUARTILES = [0.25 + 1e-9, 0.5, 0.75]
+
+
 def approx_box_stats(
     df: DataFrame, value: str, by: Iterable[str] = ("exp_group",), accuracy: int = 10000
 ) -> DataFrame:
     """:func:`box_stats` with sketch quartiles (rank error at most n / accuracy);
     whiskers and outliers follow exactly from the returned quartiles."""
     by = list(by)
-    x = F.col(value).cast("double")
     quartiles = (
         df.where(F.col(value).isNotNull())
         .groupBy(*by)
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias("_q"),
-        )
-        .select(
-            *by,
-            "n",
-            F.col("_q")[0].alias("q1"),
-            F.col("_q")[1].alias("median"),
-            F.col("_q")[2].alias("q3"),
+            F.percentile_approx(F.col(value).cast("double"), SKETCH_QUARTILES, accuracy).alias("_q"),
         )
+        .select(*by, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))])
     )
     return _whiskers(df, value, by, quartiles)
 

@@ -28,27 +28,20 @@ SERIES_COLUMNS = ["report", "panel", "metric", "event_date", "label", "value", "
 def _series(frame: DataFrame, report: str, panels: dict[str, list[str]], label_fmt: str) -> DataFrame:
     """Unpivots daily metric columns into long chart rows and flags each
     metric's three most recent points."""
-    out = None
-    for panel, metrics in panels.items():
-        long = frame.select(
-            "event_date",
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
-                        for m in metrics
-                    ]
-                )
-            ).alias("p"),
-        ).select(
-            F.lit(report).alias("report"),
-            F.lit(panel).alias("panel"),
-            "p.metric",
-            "event_date",
-            F.date_format("event_date", label_fmt).alias("label"),
-            "p.value",
-        )
-        out = long if out is None else out.unionByName(long)
+    # One fan-out for all panels: the metrics are aggregated once.
+    points = [
+        F.struct(F.lit(panel).alias("panel"), F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
+        for panel, metrics in panels.items()
+        for m in metrics
+    ]
+    out = frame.select("event_date", F.explode(F.array(*points)).alias("p")).select(
+        F.lit(report).alias("report"),
+        "p.panel",
+        "p.metric",
+        "event_date",
+        F.date_format("event_date", label_fmt).alias("label"),
+        "p.value",
+    )
     # A week of points per metric: the window sees at most seven rows per key.
     recent = Window.partitionBy("report", "panel", "metric").orderBy(F.col("event_date").desc())
     return out.withColumn("is_recent", F.row_number().over(recent) <= 3)

@@ -8,6 +8,7 @@ windows become timestamp range filters that reach the Parquet scan.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,23 +17,47 @@ from feedlens.sources.schemas import TABLE_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
-    """A stored table lacks a declared column."""
+    """A stored table, or one of its files, lacks a declared column."""
 
 
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def _file_columns(spark: SparkSession, files: list[str]) -> list[set[str]]:
+    """Lower-case column names of each Parquet file, from its footer."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def columns(file: str) -> set[str]:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, conf)
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+        try:
+            return {f.getName().lower() for f in reader.getFileMetaData().getSchema().getFields()}
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(32) as pool:
+        return list(pool.map(columns, files))
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one table of the store under its declared schema.
 
-    Missing columns are caught from the file footers (no data is read); type
+    A column missing from the table or from one of its files is caught from the
+    file footers (no data is read), since Spark would read it as nulls; type
     conflicts make the Parquet reader fail when the rows are read.
     """
     schema = TABLE_SCHEMAS[name]
     path = table_path(source_dir, name)
-    stored = {f.name for f in spark.read.parquet(path).schema.fields}
-    missing = [f.name for f in schema.fields if f.name not in stored]
+    stored = spark.read.parquet(path)
+    missing = [c for c in schema.names if c not in stored.columns]
+    files = stored.inputFiles()
+    # The schema of a single file is the table's own.
+    if not missing and len(files) > 1:
+        in_files = _file_columns(spark, files)
+        # A column that no file has comes from the folder names.
+        missing = [c for c in schema.names if 0 < sum(c in found for found in in_files) < len(files)]
     if missing:
         raise SchemaMismatch(f"{path} lacks declared columns {missing}")
     return spark.read.schema(schema).parquet(path)

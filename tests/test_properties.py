@@ -156,6 +156,13 @@ def test_approx_quartiles_within_rank_tolerance(spark):
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
 
 
+def test_approx_quartiles_of_a_small_group_take_the_nearest_rank(spark):
+    df = spark.createDataFrame([(1, float(i)) for i in range(1, 65)], "exp_group int, ctr double")
+    row = D.approx_box_stats(df, "ctr").first()
+    # Exact positions are 16.75, 32.5 and 48.25.
+    assert (row["q1"], row["q3"]) == (17.0, 48.0) and row["median"] in (32.0, 33.0)
+
+
 def test_slot_split_previous_event_matches_plain_window(spark):
     rng = np.random.default_rng(4)
     base = dt.datetime(2024, 1, 29, tzinfo=UTC)

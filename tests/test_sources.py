@@ -31,6 +31,17 @@ def test_missing_column_fails_before_reading(spark, scratch):
         read_table(spark, scratch, "feed_actions")
 
 
+def test_column_missing_from_one_of_several_files_fails_the_read(spark, scratch):
+    rows = spark.createDataFrame(_feed_rows(), FEED_SCHEMA)
+    path = os.path.join(scratch, "feed_actions.parquet")
+    rows.write.parquet(path)
+    rows.write.mode("append").parquet(path)
+    assert read_table(spark, scratch, "feed_actions").count() == 2
+    rows.drop("exp_group").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, scratch, "feed_actions")
+
+
 def test_window_is_utc_days_and_pushed_to_the_scan(spark, scratch):
     spark.createDataFrame(_feed_rows(), FEED_SCHEMA).write.parquet(
         os.path.join(scratch, "feed_actions.parquet")
