@@ -16,7 +16,7 @@ import importlib
 import inspect
 import sys
 
-PLAN_MODULES = ("experiments", "resampling", "distributions", "etl", "product", "reports", "store")
+PLAN_MODULES = ("experiments", "monitoring", "resampling", "distributions", "etl", "product", "audience", "reports", "store")
 
 
 def find_job(name: str):

@@ -99,12 +99,14 @@ def split_balance(
 ) -> DataFrame:
     """Distinct users per group and value of each dimension, any action.
 
-    Rows are first reduced to distinct (group, dimension, value, user) with a
-    map-side partial aggregate, so a very active user costs one row per value.
+    Rows are first reduced to distinct (group, user, attributes), so a very
+    active user fans out a few rows, not every event.
     """
     dims = list(dims)
     pairs = (
         _window_rows(feed, start, end, groups)
+        .select("exp_group", "user_id", *dims)
+        .distinct()
         .select("exp_group", "user_id", dimension_pairs(dims).alias("p"))
         .select("exp_group", "user_id", "p.dimension", "p.dimension_value")
     )

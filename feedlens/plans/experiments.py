@@ -98,7 +98,7 @@ def balance_difference(
     b: int = 3,
 ) -> DataFrame:
     """Per country, the users of groups a and b and their difference in percent."""
-    balance = U.split_balance(read_feed(spark, source_dir), start_date, end_date, (a, b))
+    balance = U.split_balance(read_feed(spark, source_dir), start_date, end_date, (a, b), ("country",))
     return U.balance_difference(balance, a, b, "country")
 
 
@@ -286,19 +286,12 @@ SEGMENT_TEST_DIMS = ("os", "source", "country", "gender")
 def segment_units(feed: DataFrame, start, end, a: int, b: int, dims=SEGMENT_TEST_DIMS) -> DataFrame:
     """Units per (dimension, value): likes and views counted over the rows
     carrying that value only; one pass over the window's rows."""
-    rows = feed.where(in_days("event_time", start, end) & F.col("exp_group").isin(a, b))
-    pairs = rows.select(
-        "exp_group",
-        "user_id",
-        "action",
-        U.dimension_pairs(dims).alias("p"),
-    ).select("exp_group", "user_id", "action", "p.dimension", "p.dimension_value")
+    # Counted per user and attributes first, so that only those rows fan out.
+    counts = U.user_ctr_by_segment(feed, start, end, (a, b), dims)
+    pairs = counts.select("exp_group", "user_id", "likes", "views", U.dimension_pairs(dims).alias("p"))
     return (
-        pairs.groupBy("dimension", "dimension_value", "exp_group", "user_id")
-        .agg(
-            F.count_if(F.col("action") == "like").cast("long").alias("likes"),
-            F.count_if(F.col("action") == "view").cast("long").alias("views"),
-        )
+        pairs.groupBy("p.dimension", "p.dimension_value", "exp_group", "user_id")
+        .agg(F.sum("likes").alias("likes"), F.sum("views").alias("views"))
         .withColumn("ctr", ratio("likes", "views"))
     )
 
@@ -400,17 +393,19 @@ def linearization_report(
     """
     groups = sorted({g for p in pairs for g in p})
     units = _units(spark, source_dir, start_date, end_date, groups)
-    per_pair = None
-    for control, treatment in pairs:
-        lin = U.linearized_likes(units, control, treatment)
-        tagged = lin.select(
-            F.lit(int(control)).alias("control_group"),
-            F.lit(int(treatment)).alias("treatment_group"),
-            F.when(F.col("exp_group") == int(control), F.lit(0)).otherwise(F.lit(1)).alias("_side"),
-            "ctr",
-            "linearized",
-        )
-        per_pair = tagged if per_pair is None else per_pair.unionByName(tagged)
+    # One row per group, and one per side of a pair: both bounded by ``pairs``.
+    totals = units.groupBy(F.col("exp_group").alias("control_group")).agg(
+        ratio(F.sum("likes"), F.sum("views")).alias("_control_ctr")
+    )
+    sides = spark.createDataFrame(
+        [(int(c), int(t), side, int(g)) for c, t in pairs for side, g in enumerate((c, t))],
+        "control_group int, treatment_group int, _side int, exp_group int",
+    )
+    per_pair = (
+        units.join(F.broadcast(sides), "exp_group")
+        .join(F.broadcast(totals), "control_group", "left")
+        .withColumn("linearized", F.col("likes") - F.col("_control_ctr") * F.col("views"))
+    )
     long = per_pair.select(
         "control_group",
         "treatment_group",
