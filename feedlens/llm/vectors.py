@@ -51,13 +51,37 @@ class Forest:
             leaves.append((tree << 48) + node)
         return np.concatenate(rows), np.concatenate(leaves)
 
+    def together(self, units: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Whether ``units[i]`` and ``others[i]`` share a node, by tree, depth and i."""
+        met = np.zeros((len(self.cuts), len(self.cuts[0]) + 1, len(units)), dtype=bool)
+        for tree, levels in enumerate(self.cuts):
+            row, node = np.arange(len(units)), np.zeros(len(units), dtype=np.int64)
+            met[tree, 0] = True
+            for level, cut in enumerate(levels):
+                places = units @ self.directions[tree, level], others @ self.directions[tree, level]
+                low, high = cut[np.minimum(node, len(cut) - 1)].T
+                left, right = np.maximum(*places)[row] <= high, np.minimum(*places)[row] >= low
+                row, node = np.r_[row[left], row[right]], np.r_[2 * node[left], 2 * node[right] + 1]
+                met[tree, level + 1, row] = True
+        return met
 
-def grow_forest(sample: np.ndarray, levels: int, trees: int, spill: float, seed: int, least: int = 32) -> Forest:
+    def cut_off(self, levels: int) -> Forest:
+        """The same trees with their first ``levels`` levels only."""
+        return Forest(self.directions[:, : max(1, levels)], [own[:levels] for own in self.cuts])
+
+    def beside(self, other: Forest) -> Forest:
+        return Forest(np.concatenate([self.directions, other.directions]), self.cuts + other.cuts)
+
+
+def grow_forest(
+    sample: np.ndarray, levels: int, trees: int, spill: float, seed: int, least: int = 32, near: float = 0.0
+) -> Forest:
     """Fits the cuts to the medians of a sample of unit vectors.
 
     The share ``spill`` of a node's vectors, those nearest to its median, goes
     to both sides. Nodes with fewer than ``least`` sampled vectors end the
-    fitted levels.
+    fitted levels. A node stays whole where two of its vectors typically lie
+    within ``near`` of each other: a cut would part neighbours, not strangers.
     """
     draw = np.random.default_rng(seed)
     directions = draw.standard_normal((trees, max(1, levels), sample.shape[1]))
@@ -75,13 +99,69 @@ def grow_forest(sample: np.ndarray, levels: int, trees: int, spill: float, seed:
             ends = np.cumsum(np.bincount(node, minlength=1 << level))
             for n, members in enumerate(np.split(place[np.argsort(node, kind="stable")], ends[:-1])):
                 if len(members):
-                    cut[n] = np.quantile(members, share)
+                    whole = np.sqrt(2) * members.std() < near
+                    cut[n] = np.inf if whole else np.quantile(members, share)
             own.append(cut)
             node = 2 * node + (place > cut[node].mean(axis=1))
         cuts.append(own)
     return Forest(directions, cuts)
 
 
+def _partners(units: np.ndarray, cosine: float, seed: int) -> np.ndarray:
+    """For each unit vector another one at exactly the given cosine."""
+    aside = np.random.default_rng(seed).standard_normal(units.shape)
+    aside -= (aside * units).sum(axis=1, keepdims=True) * units
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    return cosine * units + np.sqrt(1 - cosine**2) * aside
+
+
+def fit_forest(
+    sample: np.ndarray,
+    rows: int,
+    levels: int,
+    trees: int,
+    spill: float,
+    least_cosine: float,
+    seed: int,
+    cell_rows: int = 2000,
+    least_met: float = 0.999,
+) -> Forest:
+    """A forest in which the share ``least_met`` of pairs at ``least_cosine`` meet.
+
+    The closer together the vectors lie, the more cuts part near pairs. The share
+    is measured on sampled vectors and partners made for them. There are at
+    least ``trees`` trees, and more until enough pairs meet. The depth, at most
+    ``levels``, is the one with the least work for ``rows`` vectors: deep trees
+    have small leaves, but more of them are needed. If the trees planned for a
+    depth fall short, it gives way, down to one leaf that holds all.
+    """
+    near = float(np.sqrt(max(0.0, 2 - 2 * least_cosine)))
+    grow = lambda number: grow_forest(sample, levels, trees, spill, seed + number, near=near)
+    units = sample[:5000]
+    others = _partners(units, least_cosine, seed)
+    forest = grow(0)
+    met = forest.together(units, others)
+
+    def planned(depth: int) -> int:
+        missed = 1 - met[:trees, depth].mean()
+        return trees if missed <= 0 else max(trees, int(np.ceil(np.log(1 - least_met) / np.log(min(missed, 1 - 1e-6)))))
+
+    def work(depth: int) -> float:
+        row, leaf = forest.cut_off(depth).leaves(units)
+        sizes = np.unique(leaf, return_counts=True)[1]
+        mates = (sizes**2).sum() / sizes.sum() * rows / len(units)
+        return planned(depth) * len(row) / trees * (cell_rows + mates)
+
+    depth = min(range(levels, -1, -1), key=work)
+    while met[:, depth].any(axis=0).mean() < least_met:
+        if len(forest.cuts) < 2 * planned(depth):
+            more = grow(len(forest.cuts))
+            forest, met = forest.beside(more), np.concatenate([met, more.together(units, others)])
+        else:
+            depth -= 1
+    return forest.cut_off(depth) if depth else grow_forest(sample, 0, 1, spill, seed)
+
+
 def _valid(vector, dimension: int):
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (F.size(vector) == dimension) & finite & F.exists(vector, lambda x: x != 0)
@@ -104,7 +184,8 @@ def near_duplicate_vectors(
     One row per vector: vec_id, n_links (other vectors linked directly),
     component_id (smallest vec_id reachable), kept (the two are equal). The trees
     find the components; all vectors of a component are then compared, so a
-    link that no leaf held still counts. Cuts are fitted to at most about
+    link that no leaf held still counts. There are at least ``trees`` trees, and
+    more where the vectors lie close together. Cuts are fitted to at most about
     ``sample_rows`` vectors; all vectors are indexed. Vectors that are null,
     zero, not finite, or of another length than most link with nothing.
     """
@@ -131,7 +212,7 @@ def near_duplicate_vectors(
     sampled = distinct.where(chance < sample_rows / n).select("vector").toPandas()["vector"]
     sample = _units(np.stack(sampled)) if len(sampled) else np.zeros((1, common.d))
     levels = (n // leaf_rows).bit_length()
-    forest = grow_forest(sample, levels, trees if levels else 1, spill, seed)
+    forest = fit_forest(sample, n, levels, trees, spill, least_cosine, seed, cell_rows)
 
     @F.arrow_udf("array<long>")
     def leaves_of(batch: pa.Array) -> pa.Array:

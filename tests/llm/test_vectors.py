@@ -44,3 +44,36 @@ def test_leaves_hold_most_near_pairs():
             leaves[side].setdefault(row, set()).add(leaf)
     met = np.mean([bool(leaves[0][i] & leaves[1][i]) for i in range(4000)])
     assert met >= 0.98
+
+
+def clustered_pairs(draw, n, cosine, within):
+    """Unit vectors at a mean cosine of ``within``, and one at ``cosine`` to each."""
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    own = draw.standard_normal((n, 64))
+    own[:, 0] = 0
+    first = np.sqrt(1 - within) * unit(own)
+    first[:, 0] = np.sqrt(within)
+    # The second vector has the same part along the centre, and its own part turned.
+    turned = draw.standard_normal((n, 64))
+    turned[:, 0] = 0
+    along = unit(own)
+    turned = unit(turned - (turned * along).sum(axis=1, keepdims=True) * along)
+    inner = (cosine - within) / (1 - within)
+    second = np.sqrt(1 - within) * (inner * along + np.sqrt(1 - inner**2) * turned)
+    second[:, 0] = np.sqrt(within)
+    return first, second
+
+
+def test_pairs_meet_however_close_the_vectors_lie():
+    first, second = clustered_pairs(np.random.default_rng(10), 24_000, 0.95, 0.8)
+    forest = vectors.fit_forest(first[:20_000], 1_000_000, 10, trees=6, spill=0.12, least_cosine=0.95, seed=1)
+    assert len(forest.cuts[0]) == 10
+    assert forest.together(first[20_000:], second[20_000:])[:, -1].any(axis=0).mean() >= 0.995
+
+
+def test_lone_pairs_in_a_cluster_are_linked(spark):
+    first, second = clustered_pairs(np.random.default_rng(11), 3000, 0.9501, 0.8)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([first, second]))]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vectors.near_duplicate_vectors(frame, leaf_rows=6, cell_rows=50).where("n_links > 0").count()
+    assert found >= 0.995 * len(rows)
