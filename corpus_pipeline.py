@@ -22,11 +22,12 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drops texts without letters and those without a main language."""
+    """Drops texts without letters and those that no mixture of known languages explains.
+
+    Without any language labels, all texts with letters stay."""
     model = language.fit_languages(docs)
     found = docs.withColumn("_language", language.predicted_language(model, F.col("text")))
-    known = (F.col("_language.lang_pred") != language.UNDETERMINED) & (F.col("_language.score") >= 0.4)
-    return found.where(known).select(*docs.columns)
+    return found.where("_language.gain >= 0").select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 #: Trigrams are hashed to so many numbers.
 TRIGRAMS = 1 << 16
 UNDETERMINED = "und"
-RESULT = "struct<lang_pred: string, score: double, languages: array<string>, shares: array<double>>"
+RESULT = "struct<lang_pred: string, score: double, languages: array<string>, shares: array<double>, gain: double>"
 
 
 @lru_cache(maxsize=1)
@@ -72,9 +72,18 @@ class LanguageModel:
         words best beside those chosen joins as long as the log-likelihood grows
         by more than ``penalty`` * log(words). No letters: no languages.
         """
+        return self.explain(text, penalty)[0]
+
+    def explain(self, text: str | None, penalty: float = 1.0) -> tuple[list[tuple[str, float]], float | None]:
+        """The shares, and how much likelier they make the text than chance would.
+
+        The gain is the mean log-likelihood of a letter over that of trigrams
+        drawn at random, all languages together. It is zero if no language was
+        learned and None without letters.
+        """
         trigrams, starts = word_trigrams(text)
         if not len(starts) or not self.languages:
-            return []
+            return [], 0.0 if len(starts) else None
         words = np.add.reduceat(self.log_probability[trigrams], starts, axis=0).astype(np.float64)
         best = words.max(axis=1, keepdims=True)
         # No word may weigh more than e**20 for a language, or one odd word could decide.
@@ -94,7 +103,8 @@ class LanguageModel:
                 break
             chosen, shares, score = [*chosen, new], wider, reached
         found = [(self.languages[i], float(s)) for i, s in zip(chosen, shares)]
-        return sorted(found, key=lambda x: (-x[1], x[0]))
+        gain = (float(best.sum()) + score) / len(trigrams) + math.log(TRIGRAMS)
+        return sorted(found, key=lambda x: (-x[1], x[0])), gain
 
 
 def fit_languages(docs: DataFrame, most_docs: int = 1000, seed: int = 5) -> LanguageModel:
@@ -133,22 +143,24 @@ def fit_languages(docs: DataFrame, most_docs: int = 1000, seed: int = 5) -> Lang
 
 
 def predicted_language(model: LanguageModel, text: Column) -> Column:
-    """Struct of lang_pred, score (its share), and all languages with shares.
+    """Struct of lang_pred, score (its share), all languages with shares, and gain.
 
     A text that is null or has no letter is undetermined with score zero.
     """
 
     @F.arrow_udf(RESULT)
     def predict(texts: pa.Array) -> pa.Array:
-        found = [model.shares(t.as_py()) for t in texts]
+        explained = [model.explain(t.as_py()) for t in texts]
+        found = [f for f, _ in explained]
         return pa.StructArray.from_arrays(
             [
                 pa.array([f[0][0] if f else UNDETERMINED for f in found], pa.string()),
                 pa.array([min(1.0, f[0][1]) if f else 0.0 for f in found], pa.float64()),
                 pa.array([[x for x, _ in f] for f in found], pa.list_(pa.string())),
                 pa.array([[s for _, s in f] for f in found], pa.list_(pa.float64())),
+                pa.array([gain for _, gain in explained], pa.float64()),
             ],
-            names=["lang_pred", "score", "languages", "shares"],
+            names=["lang_pred", "score", "languages", "shares", "gain"],
         )
 
     # Else filters on the result would run the model a second time.
