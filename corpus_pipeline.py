@@ -2,23 +2,37 @@
 
 Each stage takes the documents that the one before it kept, as
 ``stage(spark, docs, source_dir)``, and is written as Parquet before the next.
-All but the last return documents with the columns of the ``documents`` table.
+All but the last return documents with the columns of the ``documents`` table
+and ``row_key``, a number of each row's own: ids may be null or repeated, so
+stages drop and repeat rows by that key.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm import exact_dedup, language, mixing, packing, simhash
-from feedlens.session import shared_dir
+from feedlens.session import reliable_checkpoint, shared_dir
 
+KEY = "row_key"
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id is not in ``dropped``; the short table is the one hashed."""
-    return docs.join(dropped.select("doc_id").hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents with their keys; new keys are stored, since they may differ when computed again."""
+    return docs if KEY in docs.columns else reliable_checkpoint(docs.withColumn(KEY, F.monotonically_increasing_id()))
+
+
+def _by_id() -> Column:
+    """Puts rows in order of their ids, null last, and then of their keys."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", KEY)
+
+
+def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """Documents whose key is in ``kept``; the table of keys is the one hashed."""
+    return docs.join(kept.select(KEY).hint("shuffle_hash"), KEY, "left_semi").select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -27,17 +41,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
     Without any language labels, all texts with letters stay."""
     model = language.fit_languages(docs)
     found = docs.withColumn("_language", language.predicted_language(model, F.col("text")))
-    return found.where("_language.gain >= 0").select(*docs.columns)
+    known = found.where("_language.gain >= 0").select(*docs.columns)
+    # The stage's result is written before any other stage reads the keys.
+    return known if KEY in docs.columns else known.withColumn(KEY, F.monotonically_increasing_id())
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keeps one document of each group of equal texts."""
-    return _without(docs, exact_dedup.exact_duplicates(docs).where("not kept"))
+    docs = _keyed(docs)
+    found = exact_dedup.exact_duplicates(docs.withColumn("_row", _by_id()), id_column="_row")
+    return _only(docs, found.where("kept").select(f"doc_id.{KEY}"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keeps the first document of each group of near-duplicates."""
-    return _without(docs, simhash.near_duplicates(docs, shingle_words=4, max_distance=4).where("doc_id != component_id"))
+    docs = _keyed(docs)
+    found = simhash.near_duplicates(docs, id_column=KEY, shingle_words=4, max_distance=4)
+    members = found.select(F.col("doc_id").alias(KEY), "component_id").join(docs.select(KEY, "doc_id"), KEY)
+    return _only(docs, members.groupBy("component_id").agg(F.min(_by_id()).alias("first")).select(f"first.{KEY}"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -45,10 +66,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
     A document of which the mix takes at least half comes once, one of which it
     takes at least one and a half comes twice."""
-    mix = mixing.mix_sources(docs, weights=(5, 2, 1), share=1.5, most=2.0)
-    copies = mix.select("doc_id", F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("_copies"))
+    docs = _keyed(docs)
+    mix = mixing.mix_sources(docs, weights=(5, 2, 1), share=1.5, most=2.0, also=(KEY,))
+    copies = mix.select(KEY, F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("_copies"))
     taken = copies.where("_copies > 0").hint("shuffle_hash")
-    return docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    return docs.join(taken, KEY).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

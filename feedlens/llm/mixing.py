@@ -90,10 +90,12 @@ def mix_sources(
     block_words: int = 32,
     shard_rows: int = 20_000,
     seed: int = 7,
+    also: tuple[str, ...] = (),
 ) -> DataFrame:
     """How many words of every document the mix takes, repeats counted.
 
-    Returns doc_id, size, source_size, target, taken. Sizes are words between
+    Returns doc_id, size, source_size, target, taken, and the columns ``also``,
+    which tell apart documents that share an id. Sizes are words between
     ASCII white space, null texts have none. A null source is a source of its
     own. Shards hold ``shard_rows`` documents of all sources together on average.
     """
@@ -103,6 +105,7 @@ def mix_sources(
             F.col(id_column).alias("doc_id"),
             F.col(source_column).alias("source"),
             word_count(F.col(text_column)).alias("size"),
+            *also,
         )
     )
     counts = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_rows"))
@@ -131,7 +134,7 @@ def mix_sources(
     quotas = apportion(
         cells.join(sources.drop("house"), "key"), "votes", "seats", ["key"], "quota"
     ).withColumn("quota", F.least(F.col("quota"), (most * F.col("blocks")).cast("long")))
-    line = Window.partitionBy("key", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
+    line = Window.partitionBy("key", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size", *also)
     lined = dealt.withColumn("end", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0)))
     start = F.col("end") - F.col("size")
     # From block ``first`` on, ``part`` blocks are taken once more than the others; they may run past the end.
@@ -148,4 +151,5 @@ def mix_sources(
         "source_size",
         "target",
         F.when(F.col("size") > 0, taken).otherwise(0).cast("long").alias("taken"),
+        *also,
     )

@@ -19,3 +19,25 @@ def test_texts_in_several_languages_stay(spark):
     unlabelled = docs.selectExpr("doc_id", "text", "cast(null as string) as lang", "source")
     kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()}
     assert kept == {*range(90), 100, 103}
+
+
+def test_stages_treat_each_row_on_its_own(spark, documents):
+    """Null and repeated ids: copies go, different texts with one id stay."""
+    more = [(10, "Some short text here", None, "s0", 7, "own"), (None, "A text of its own without an id", None, "s1", 7, "own")]
+    docs = documents.union(spark.createDataFrame(more, documents.schema))
+    rows = lambda frame: sorted(((r.doc_id, r.text or "") for r in frame.collect()), key=str)
+    exact = rows(corpus_pipeline.drop_exact_copies(spark, docs, ""))
+    assert sorted(i or 0 for i, _ in exact) == [0, 2, 3, 6, 7, 8, 9, 10, 11, 12]
+    assert {t[:6] for i, t in exact if i in (None, 10)} == {"A text", "Größe "}
+    near = rows(corpus_pipeline.drop_near_copies(spark, docs, ""))
+    assert [t for i, t in near if i is None] == [more[1][1]]
+    assert [t[:5] for i, t in near if i == 10] == ["Größe"]
+    assert {1, 4, 7} <= {i for i, _ in near} and not {2, 5, 6, 9} & {i for i, _ in near}
+
+
+def test_mix_repeats_rows_at_most_twice(spark):
+    rows = [(None if i % 2 else 5, f"text {i} " + "word " * 40, "en", f"s{i % 3}") for i in range(60)]
+    mixed = corpus_pipeline.mix_to_weights(spark, spark.createDataFrame(rows, DOCUMENTS), "").collect()
+    copies = [sum(r.text == text for r in mixed) for _, text, *_ in rows]
+    assert max(copies) == 2 and 60 <= len(mixed) <= 120
+    assert any(r.doc_id is None for r in mixed)
