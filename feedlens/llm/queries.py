@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from feedlens.llm import (
     exact_dedup,
+    importance,
     language,
     licences,
+    lines,
     mixing,
     packing,
     quality,
@@ -114,3 +116,15 @@ def document_toxicity(spark: SparkSession, source_dir: str, most_labels: int = 6
     )
     scored = docs.select("doc_id", out.alias("held_out"), toxicity.toxicity_score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def documents_like_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A tenth of the longer documents, drawn for their likeness to the benchmark's texts."""
+    docs, benchmark = _table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark")
+    return importance.resampled_to_target(docs, benchmark, buckets=10_000, least_words=20, percent=10, seed=2024)
+
+
+def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines that each document loses to earlier documents, and a checksum of those it keeps."""
+    found = lines.without_repeated_lines(_table(spark, source_dir, "documents"), least_points=10)
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
