@@ -41,3 +41,22 @@ def test_mix_repeats_rows_at_most_twice(spark):
     copies = [sum(r.text == text for r in mixed) for _, text, *_ in rows]
     assert max(copies) == 2 and 60 <= len(mixed) <= 120
     assert any(r.doc_id is None for r in mixed)
+
+
+def test_a_column_named_like_the_key_is_a_column_like_others(spark, scratch):
+    rows = [(i, "The same text in six rows" if i < 6 else "Another text", "en", "s", 100 - i, "x") for i in range(7)]
+    docs = spark.createDataFrame(rows, DOCUMENTS + ", row_key int, _row_key string")
+    for stage, kept in ((corpus_pipeline.drop_exact_copies, 2), (corpus_pipeline.drop_near_copies, 2), (corpus_pipeline.keep_known_languages, 7)):
+        found = stage(spark, docs, "")
+        assert found.count() == kept and found.columns[:6] == docs.columns
+        assert all(r.row_key == 100 - r.doc_id for r in found.collect())
+    # The keys of the stage before are known again after reading.
+    found.write.parquet(f"{scratch}/kept")
+    again = corpus_pipeline.drop_exact_copies(spark, spark.read.parquet(f"{scratch}/kept"), "")
+    assert again.count() == 2 and again.columns == found.columns
+
+
+def test_an_empty_table_goes_through_all_stages(spark, scratch):
+    docs = spark.createDataFrame([], DOCUMENTS)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
