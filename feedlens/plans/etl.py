@@ -281,9 +281,9 @@ def read_clean_feed(
 ) -> DataFrame:
     """The validated feed on UTC days ``start_date``..``end_date``, with ``event_date``.
 
-    Reads what the latest validation stored; validates first if none has run."""
+    Reads what the latest finished validation stored; validates first if there is none."""
     path = table or table_location(spark, source_dir, "feed_validation")
-    if not path_exists(spark, path):
+    if validation.finished_run(spark, path) is None:
         feed_quarantine(spark, source_dir, path)
     clean = validation.read_clean(spark, path, "feed")
     return clean.where(in_days("event_time", start_date, end_date)).withColumn("event_date", utc_date("event_time"))

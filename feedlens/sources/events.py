@@ -11,9 +11,12 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlens.functions.dates import in_days, utc_date
+from feedlens.session import table_location
 from feedlens.sources.schemas import TABLE_SCHEMAS
+from feedlens.sources.tables import path_exists
 
 
 class SchemaMismatch(ValueError):
@@ -29,7 +32,7 @@ def _file_columns(spark: SparkSession, files: list[str]) -> list[set[str]]:
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
 
     def columns(file: str) -> set[str]:
-        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        path = jvm.org.apache.hadoop.fs.Path(file)
         source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, conf)
         reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
         try:
@@ -41,6 +44,28 @@ def _file_columns(spark: SparkSession, files: list[str]) -> list[set[str]]:
         return list(pool.map(columns, files))
 
 
+def _lacking(spark: SparkSession, source_dir: str, name: str) -> list[str]:
+    """Declared columns that a file of a table lacks.
+
+    Files found to be complete are recorded with their times beside the jobs' tables,
+    so only files that are new since then are opened.
+    """
+    path, columns = table_path(source_dir, name), TABLE_SCHEMAS[name].names
+    record = table_location(spark, source_dir, f"complete_files/{name}")
+    declared = F.lit(",".join(columns)).alias("columns")
+    # Lists the files; their content is not read.
+    files = spark.read.format("binaryFile").load(path).select("path", "modificationTime", declared)
+    if path_exists(spark, record):
+        files = files.join(spark.read.schema(files.schema).parquet(record), files.columns, "left_anti")
+    new = files.collect()
+    # A column may come from the folder names instead.
+    stored = zip(new, _file_columns(spark, [f["path"] for f in new]))
+    lacking = {c for f, found in stored for c in columns if c not in found and f"/{c}=" not in f["path"]}
+    if new and not lacking:
+        spark.createDataFrame(new, files.schema).coalesce(1).write.mode("append").parquet(record)
+    return sorted(lacking)
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one table of the store under its declared schema.
 
@@ -52,12 +77,9 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     path = table_path(source_dir, name)
     stored = spark.read.parquet(path)
     missing = [c for c in schema.names if c not in stored.columns]
-    files = stored.inputFiles()
     # The schema of a single file is the table's own.
-    if not missing and len(files) > 1:
-        in_files = _file_columns(spark, files)
-        # A column that no file has comes from the folder names.
-        missing = [c for c in schema.names if 0 < sum(c in found for found in in_files) < len(files)]
+    if not missing and len(stored._jdf.inputFiles()) > 1:
+        missing = _lacking(spark, source_dir, name)
     if missing:
         raise SchemaMismatch(f"{path} lacks declared columns {missing}")
     return spark.read.schema(schema).parquet(path)

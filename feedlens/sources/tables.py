@@ -23,19 +23,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def subfolder_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of the ``column=`` folders directly under ``path``; a file listing, no Spark job."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{column}=*")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [s.getPath().getName().split("=", 1)[1] for s in fs.globStatus(pattern) or []]
-
-
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the caller wrote itself."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-
-
 def ensure_table(spark: SparkSession, path: str, schema, partition_cols: list[str]) -> None:
     """Create an empty partitioned table at ``path`` if nothing is there yet."""
     if not path_exists(spark, path):

@@ -12,8 +12,9 @@ partitioned table current, late rows included. Each micro-batch is handled in
 
 A batch replayed after a failure starts from the same earlier states and
 overwrites its own, so it is never counted twice. Progress is the stream's
-checkpoint; a restart resumes after the last committed batch. No watermark drops
-late rows: a row counts on its event day whenever it arrives.
+checkpoint; a restart resumes after the last committed batch. A stream with a new
+checkpoint reads all files again and starts from states of its own. No watermark
+drops late rows: a row counts on its event day whenever it arrives.
 """
 
 from __future__ import annotations
@@ -28,8 +29,7 @@ from feedlens.sources.tables import (
     ensure_slice_table,
     ensure_table,
     overwrite_partitions,
-    remove_folder,
-    subfolder_values,
+    path_exists,
 )
 
 FEED_DAILY_COLUMNS = ["event_date", "dau", "views", "likes"]
@@ -44,46 +44,65 @@ def _landing_stream(spark: SparkSession, path: str, schema, files_per_batch: int
     )
 
 
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The identity of a stream, which restarts from its checkpoint keep."""
+    return spark.read.json(f"{checkpoint}/metadata").first()["id"]
+
+
 class _DayStates:
-    """Mergeable counts per event day, one version for each batch that changed it.
+    """Mergeable counts per event day as of the last two batches that changed it.
 
-    The version before a batch's own is kept for its replay. Older ones are removed
-    if this run wrote them."""
+    A batch's state takes the place of the older one, so a day has two states at
+    most, and the one before a batch's own is there for its replay."""
 
     def __init__(self, path: str, sums: list[str]):
         self.path, self.sums = path, sums
-        self.written: dict[str, list[int]] = {}
+        #: Of each day seen by this run, the batch that each of its two places holds.
+        self.held: dict[str, dict[int, int]] = {}
 
-    def _folder(self, day: str, version: int) -> str:
-        return f"{self.path}/event_date={day}/batch_id={version}"
+    def _folder(self, day: str, place: int) -> str:
+        return f"{self.path}/event_date={day}/place={place}"
 
     def _read(self, spark: SparkSession, folders: list[str], schema) -> DataFrame:
-        states = spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return states.select(*schema.names)
+        return spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+    def _look_up(self, spark: SparkSession, days: list[str]) -> None:
+        """Finds out which batches an earlier run left for these days."""
+        new = [d for d in days if d not in self.held]
+        self.held |= {d: {} for d in new}
+        there = [f for d in new for f in (self._folder(d, 0), self._folder(d, 1)) if path_exists(spark, f)]
+        if there:
+            stored = self._read(spark, there, "batch_id long, event_date string, place int")
+            for day, place, batch in stored.groupBy("event_date", "place").agg(F.max("batch_id")).collect():
+                self.held[day][place] = batch
 
     def add(self, counts: DataFrame, days: list[str], batch_id: int) -> DataFrame:
         """Adds a batch's ``counts`` of ``days``; returns these days' new states."""
-        spark, keys = counts.sparkSession, [c for c in counts.columns if c not in self.sums]
-        earlier = []
+        spark, schema = counts.sparkSession, counts.schema
+        keys = [c for c in counts.columns if c not in self.sums]
+        self._look_up(spark, days)
+        earlier, places = [], {}
         for day in days:
-            versions = [int(v) for v in subfolder_values(spark, f"{self.path}/event_date={day}", "batch_id")]
-            before = [v for v in versions if v < batch_id]
+            before = {batch: place for place, batch in self.held[day].items() if batch < batch_id}
+            latest = before[max(before)] if before else 1
             if before:
-                earlier.append(self._folder(day, max(before)))
+                earlier.append(self._folder(day, latest))
+            places[day] = 1 - latest
         if earlier:
-            counts = counts.unionByName(self._read(spark, earlier, counts.schema))
+            counts = counts.unionByName(self._read(spark, earlier, schema).select(*schema.names))
         state = counts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in self.sums])
         # Few files for each day, and more than one task for a large day.
         state = state.hint("rebalance", "event_date")
-        overwrite_partitions(state.withColumn("batch_id", F.lit(batch_id)), self.path, ["event_date", "batch_id"])
-        return self._read(spark, [self._folder(day, batch_id) for day in days], counts.schema)
-
-    def committed(self, spark: SparkSession, days: list[str], batch_id: int) -> None:
+        second = F.col("event_date").cast("string").isin([d for d in days if places[d]])
+        placed = state.withColumn("batch_id", F.lit(batch_id)).withColumn("place", second.cast("int"))
+        overwrite_partitions(placed, self.path, ["event_date", "place"])
         for day in days:
-            mine = self.written.setdefault(day, [])
-            mine.append(batch_id)
-            while len(mine) > 2:
-                remove_folder(spark, self._folder(day, mine.pop(0)))
+            self.held[day][places[day]] = batch_id
+        return self._read(spark, [self._folder(d, places[d]) for d in days], schema).select(*schema.names)
+
+
+def _states_of(spark: SparkSession, table: str, checkpoint: str, sums: list[str]) -> _DayStates:
+    return _DayStates(f"{table}/_states/{_stream_id(spark, checkpoint)}", sums)
 
 
 def _touched(batch: DataFrame) -> list[str]:
@@ -114,14 +133,16 @@ def feed_daily_stream(
     ``until_caught_up`` the query processes what has landed and stops; otherwise it
     keeps running and the handle is returned.
     """
-    states = _DayStates(f"{table}/_states", ["views", "likes"])
+    states = None
     out_schema = "event_date date, dau long, views long, likes long"
     ensure_table(spark, table, spark.createDataFrame([], out_schema).schema, ["event_date"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        nonlocal states
         days = _touched(batch)
         if not days:
             return
+        states = states or _states_of(batch.sparkSession, table, checkpoint, ["views", "likes"])
         counts = batch.where("event_date IS NOT NULL").groupBy("event_date", "user_id").agg(
             F.count_if(F.col("action") == "view").alias("views"),
             F.count_if(F.col("action") == "like").alias("likes"),
@@ -132,7 +153,6 @@ def feed_daily_stream(
             .agg(F.count("*").alias("dau"), F.sum("views").alias("views"), F.sum("likes").alias("likes"))
         )
         overwrite_partitions(totals.select(*FEED_DAILY_COLUMNS), table, ["event_date"])
-        states.committed(batch.sparkSession, days, batch_id)
 
     stream = _landing_stream(spark, landing, FEED_SCHEMA, files_per_batch)
     builder = (
@@ -162,7 +182,7 @@ def slice_stream(
     A day's state holds feed views and likes per user key, and messages per
     (sender key, receiver), so distinct counts stay exact.
     """
-    states = _DayStates(f"{table}/_states", ["views", "likes", "n"])
+    states = None
     ensure_slice_table(spark, table)
     feed = _landing_stream(spark, feed_landing, FEED_SCHEMA, files_per_batch).select(
         F.lit("feed").alias("kind"),
@@ -186,9 +206,11 @@ def slice_stream(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        nonlocal states
         days = _touched(batch)
         if not days:
             return
+        states = states or _states_of(batch.sparkSession, table, checkpoint, ["views", "likes", "n"])
         # One aggregation covers both kinds: feed rows carry no receiver, so
         # they group per user key; message rows group per (key, receiver).
         counts = batch.where("event_date IS NOT NULL").groupBy("kind", *A.USER_KEYS, "receiver_id").agg(
@@ -202,7 +224,6 @@ def slice_stream(
             state.where(F.col("kind") == "message").select(*A.USER_KEYS, "receiver_id", "n"),
         )
         overwrite_partitions(fresh.select(*SLICE_SCHEMA.fieldNames()), table, ["event_date"])
-        states.committed(batch.sparkSession, days, batch_id)
 
     builder = (
         feed.unionByName(messages)

@@ -119,23 +119,36 @@ def test_feed_stream_survives_a_restart(spark, scratch):
 
 
 def test_replayed_batch_is_counted_once(spark, scratch):
-    states = daily._DayStates(os.path.join(scratch, "states"), ["views"])
+    path = os.path.join(scratch, "states")
 
-    def add(batch_id, user, views):
+    def add(states, batch_id, user, views):
         schema = "event_date date, user_id long, views long"
         counts = spark.createDataFrame([(dt.date(2025, 3, 1), user, views)], schema)
         rows = states.add(counts, ["2025-03-01"], batch_id).collect()
         return sorted((r["user_id"], r["views"]) for r in rows)
 
-    assert add(0, 7, 2) == [(7, 2)]
-    assert add(1, 7, 3) == [(7, 5)]
-    assert add(1, 7, 3) == [(7, 5)]
-    for batch_id in (0, 1):
-        states.committed(spark, ["2025-03-01"], batch_id)
-    assert add(2, 8, 1) == [(7, 5), (8, 1)]
-    states.committed(spark, ["2025-03-01"], 2)
-    # The state before the last batch stays for its replay, older ones go.
-    assert sorted(tables.subfolder_values(spark, f"{states.path}/event_date=2025-03-01", "batch_id")) == ["1", "2"]
+    states = daily._DayStates(path, ["views"])
+    assert add(states, 0, 7, 2) == [(7, 2)]
+    assert add(states, 1, 7, 3) == [(7, 5)]
+    assert add(states, 1, 7, 3) == [(7, 5)]
+    # A run that starts later finds the states of the earlier one, and replays its last batch.
+    assert add(daily._DayStates(path, ["views"]), 1, 7, 3) == [(7, 5)]
+    for batch_id in (4, 5, 9):
+        assert add(daily._DayStates(path, ["views"]), batch_id, 8, 1)[0] == (7, 5)
+    assert add(daily._DayStates(path, ["views"]), 9, 8, 1) == [(7, 5), (8, 3)]
+    # Two states of a day stay, however many runs there were.
+    assert sorted(os.listdir(f"{path}/event_date=2025-03-01")) == ["place=0", "place=1"]
+
+
+def test_new_checkpoint_on_an_old_table_counts_everything_again(spark, scratch):
+    at = dt.datetime(2025, 3, 1, 10, tzinfo=dt.timezone.utc)
+    view = lambda user: (user, 1, "view", at, 0, 30, "Russia", "x", "iOS", "ads", 1, at)
+    landing, table = os.path.join(scratch, "landing"), os.path.join(scratch, "table")
+    for part, users in enumerate(([1, 2], [3], [4, 5])):
+        spark.createDataFrame([view(u) for u in users], FEED_SCHEMA).coalesce(1).write.parquet(f"{landing}/part={part}")
+    for checkpoint in ("first", "second", "second"):
+        daily.feed_daily_stream(spark, landing, table, os.path.join(scratch, checkpoint), files_per_batch=1)
+        assert [(r["dau"], r["views"]) for r in daily.read_feed_daily(spark, table).collect()] == [(5, 5)]
 
 
 def test_slice_stream_restart_matches_batch_slices(spark, scratch):
@@ -208,6 +221,21 @@ def test_clean_and_rejected_rows_are_the_input_after_every_run(spark, scratch, k
         assert _rows(clean.union(rejected.drop("reason"))) == _rows(stored)
 
 
+def test_failed_validation_changes_nothing_that_readers_see(spark, scratch):
+    source, path = data_dir("odd"), os.path.join(scratch, "validated")
+    feed = read_table(spark, source, "feed_actions")
+    failing = validation.check_feed(feed).withColumn("os", F.raise_error(F.lit("stopped")).cast("string"))
+    good = feed.where("user_id is not null and event_time is not null and action in ('view', 'like')")
+    with pytest.raises(Exception, match="stopped"):
+        validation.write_checked(failing, path)
+    # The first run failed, so reading validates.
+    assert etl.read_clean_feed(spark, source, table=path).count() == good.count()
+    with pytest.raises(Exception, match="stopped"):
+        validation.write_checked(failing, path)
+    assert etl.read_clean_feed(spark, source, table=path).count() == good.count()
+    assert validation.read_rejected(spark, path, "feed").count() == feed.count() - good.count()
+
+
 def test_input_without_bad_rows_leaves_an_empty_quarantine(spark, scratch):
     path = os.path.join(scratch, "validated")
     feed = read_table(spark, data_dir("odd"), "feed_actions")
