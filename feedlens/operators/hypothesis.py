@@ -134,26 +134,28 @@ def mann_whitney(
     group_col: str = "exp_group",
     alpha: float = 0.05,
     ranges: int = 16,
+    by: Iterable[str] = (),
 ) -> DataFrame:
     """Two-sided Mann-Whitney U test, normal approximation with tie and
-    continuity corrections. One row: n_a, n_b, u1, z, p_value, reject.
+    continuity corrections, per ``by`` key: n_a, n_b, u1, z, p_value, reject.
 
-    Rows are first counted per distinct value; mid-ranks come from a running
-    total over the distinct values that is split into value ranges.
+    Values are ranked within their key. Rows are first counted per distinct value;
+    mid-ranks come from a running total over a key's distinct values that is split
+    into value ranges. NULL metric values don't count; a key whose metric is always
+    NULL stays, with n of zero.
     """
+    by = list(by)
     x = F.col(metric).cast("double")
+    side = lambda g: F.count_if((F.col(group_col) == int(g)) & x.isNotNull()).cast("double")
     counted = (
-        df.where(F.col(metric).isNotNull() & F.col(group_col).isin(int(a), int(b)))
-        .groupBy(x.alias("_v"))
-        .agg(
-            F.count_if(F.col(group_col) == int(a)).cast("double").alias("_ca"),
-            F.count_if(F.col(group_col) == int(b)).cast("double").alias("_cb"),
-        )
+        df.where(F.col(group_col).isin(int(a), int(b)))
+        .groupBy(*by, x.alias("_v"))
+        .agg(side(a).alias("_ca"), side(b).alias("_cb"))
         .withColumn("_c", F.col("_ca") + F.col("_cb"))
     )
-    ranked = running_total(counted, "_v", ["_c"], ranges)
+    ranked = running_total(counted, "_v", ["_c"], ranges, by)
     mid = F.col("_c_cum") - (F.col("_c") - 1) / 2
-    sums = ranked.agg(
+    sums = ranked.groupBy(*by).agg(
         F.coalesce(F.sum("_ca"), F.lit(0.0)).alias("_na"),
         F.coalesce(F.sum("_cb"), F.lit(0.0)).alias("_nb"),
         F.coalesce(F.sum(F.col("_ca") * mid), F.lit(0.0)).alias("_r1"),
@@ -173,6 +175,7 @@ def mann_whitney(
         (F.abs(u1 - na * nb / 2) - 0.5) / sd
     )
     out = sums.select(
+        *by,
         na.cast("long").alias("n_a"),
         nb.cast("long").alias("n_b"),
         u1.alias("u1"),
@@ -183,21 +186,22 @@ def mann_whitney(
 
 
 def fdr_adjust(
-    df: DataFrame, p_col: str = "p_value", alpha: float = 0.05
+    df: DataFrame, p_col: str = "p_value", alpha: float = 0.05, by: Iterable[str] = ()
 ) -> DataFrame:
     """Benjamini-Hochberg adjusted p-values as ``p_adjusted`` and ``reject``.
 
-    The family is the rows of ``df`` (one per test, so its size is set by the
-    analysis, not by event volume); rows with NULL p get NULL and no rejection.
+    A family is the rows of one ``by`` key, or of ``df`` (one per test, so its size
+    is set by the analysis, not by event volume); rows with NULL p get NULL and no
+    rejection.
     """
     tested = df.where(F.col(p_col).isNotNull())
     untested = df.where(F.col(p_col).isNull())
-    whole = Window.partitionBy()
-    ascending = Window.orderBy(F.col(p_col).asc())
+    whole = Window.partitionBy(*by)
+    ascending = whole.orderBy(F.col(p_col).asc())
     ranked = tested.withColumn("_m", F.count(F.lit(1)).over(whole)).withColumn(
         "_j", F.row_number().over(ascending)
     )
-    tail = Window.orderBy(F.col("_j").desc()).rowsBetween(
+    tail = whole.orderBy(F.col("_j").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     scaled = F.col(p_col) * F.col("_m") / F.col("_j")

@@ -13,7 +13,7 @@ Building blocks:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -122,27 +122,35 @@ def running_total(
     order_col: str,
     amount_cols: list[str],
     ranges: int = 64,
+    by: Iterable[str] = (),
 ) -> DataFrame:
     """Adds ``<amount>_cum``: the sum of ``amount`` over rows with smaller or
     equal ``order_col``, for a strict total order (``order_col`` unique).
 
-    The work is split into ``ranges`` value ranges that are summed in parallel.
+    With ``by`` columns, sums and order are those of each key, and NULL is a key of
+    its own. The work is split into ``ranges`` value ranges that are summed in
+    parallel, also within a key.
     """
+    by = list(by)
     tagged = with_range_id(df, order_col, ranges)
-    totals = tagged.groupBy("_range").agg(*[F.sum(a).alias(f"_t_{a}") for a in amount_cols])
-    # One row per range (at most ``ranges`` rows), so the offsets are small.
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = tagged.groupBy(*by, "_range").agg(*[F.sum(a).alias(f"_t_{a}") for a in amount_cols])
+    # One row per key and range (at most ``ranges`` for each key).
+    before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_range",
+        F.col("_range").alias("_k"),
+        *[F.col(k).alias(f"_k_{k}") for k in by],
         *[F.coalesce(F.sum(f"_t_{a}").over(before), F.lit(0)).alias(f"_o_{a}") for a in amount_cols],
     )
-    inside = Window.partitionBy("_range").orderBy(order_col).rowsBetween(
+    inside = Window.partitionBy(*by, "_range").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    joined = tagged.join(F.broadcast(offsets), "_range")
+    same = F.col("_range") == F.col("_k")
+    for k in by:
+        same = same & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    joined = tagged.join(offsets if by else F.broadcast(offsets), same)
     for a in amount_cols:
         joined = joined.withColumn(f"{a}_cum", F.col(f"_o_{a}") + F.sum(a).over(inside))
-    return joined.drop("_range", *[f"_o_{a}" for a in amount_cols])
+    return joined.drop("_range", "_k", *[f"_k_{k}" for k in by], *[f"_o_{a}" for a in amount_cols])
 
 
 def dense_index(df: DataFrame, by: list[str], order_col: str, ranges: int = 64) -> DataFrame:

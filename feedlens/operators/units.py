@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.dates import in_days
@@ -214,3 +214,32 @@ def bucket_ctr(units: DataFrame, buckets: int = 50, quantile: float = 0.9) -> Da
     return pooled.join(high, ["exp_group", "bucket"], "left").select(
         "exp_group", "bucket", "users", "bucket_ctr", "ctr_p90"
     )
+
+
+def ratio_moments(units: DataFrame, by: Iterable[str]) -> DataFrame:
+    """Per ``by`` key, what tests of CTR and of linearized likes need, from one aggregation.
+
+    ``n``, summed, mean and (co)variances of ``likes`` and ``views`` over all units;
+    ``n_ctr``, ``mean_ctr`` and ``var_ctr`` over units with a CTR.
+    """
+    likes, views = F.col("likes").cast("double"), F.col("views").cast("double")
+    return units.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("likes").alias("likes"),
+        F.sum("views").alias("views"),
+        F.avg("likes").alias("mean_likes"),
+        F.avg("views").alias("mean_views"),
+        F.var_samp(likes).alias("var_likes"),
+        F.var_samp(views).alias("var_views"),
+        F.covar_samp(likes, views).alias("covar"),
+        F.count("ctr").alias("n_ctr"),
+        F.avg("ctr").alias("mean_ctr"),
+        F.var_samp("ctr").alias("var_ctr"),
+    )
+
+
+def linearized_variance(moments: str, rate: Column) -> Column:
+    """Sample variance of ``likes - rate * views`` from the struct column ``moments``."""
+    m = lambda name: F.col(f"{moments}.{name}")
+    # Rounding must not leave a variance below zero.
+    return F.greatest(m("var_likes") - 2 * rate * m("covar") + rate * rate * m("var_views"), F.lit(0.0))

@@ -3,10 +3,7 @@
 Each row gets a ``reason`` (NULL when clean). The checked rows are written in
 one job under ``status=clean/`` (the clean table) and ``status=quarantine/``
 (the quarantine table): two tables from one scan of the events.
-
-Runs take turns between two folders, and a run counts once its completion is
-recorded. So both tables switch together, a failed run changes nothing that
-readers see, and at most two runs are kept.
+Both switch together when a run has finished, and a failed run changes nothing.
 """
 
 from __future__ import annotations
@@ -19,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
-from feedlens.sources.tables import path_exists
+from feedlens.sources.tables import finished_run, replacing_run
 
 FEED_ACTIONS = ("view", "like")
 
@@ -48,28 +45,13 @@ def new_run_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-_FINISHED = "run long, folder string"
-
-
-def finished_run(spark: SparkSession, path: str) -> tuple[int, str] | None:
-    """Number and folder of the latest run that came to its end, if any."""
-    record = f"{path}/_finished"
-    if not path_exists(spark, record):
-        return None
-    last = spark.read.schema(_FINISHED).parquet(record).orderBy(F.desc("run")).first()
-    return (last["run"], last["folder"]) if last else None
-
-
 def write_checked(checked: DataFrame, path: str) -> None:
     """Write clean and rejected rows in one pass; from then on they are the ones read."""
-    spark = checked.sparkSession
-    run, current = finished_run(spark, path) or (0, None)
-    folder = "run_b" if current == "run_a" else "run_a"
     clean = F.col("reason").isNull()
     rows = checked.withColumn("status", F.when(clean, F.lit("clean")).otherwise(F.lit("quarantine")))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status").parquet(f"{path}/{folder}")
-    done = spark.createDataFrame([(run + 1, folder)], _FINISHED)
-    done.coalesce(1).write.mode("append").parquet(f"{path}/_finished")
+    with replacing_run(checked.sparkSession, path) as folder:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("status").parquet(folder)
 
 
 _SCHEMAS = {"feed": FEED_SCHEMA, "messages": MESSAGE_SCHEMA}
@@ -81,7 +63,7 @@ def _stored(spark: SparkSession, path: str, kind: str, status: str) -> DataFrame
     if run is None:
         raise ValueError(f"no validation run has finished in {path}")
     schema = T.StructType([*_SCHEMAS[kind].fields, T.StructField("reason", T.StringType()), T.StructField("status", T.StringType())])
-    return spark.read.schema(schema).parquet(f"{path}/{run[1]}").where(F.col("status") == status)
+    return spark.read.schema(schema).parquet(run[1]).where(F.col("status") == status)
 
 
 def read_clean(spark: SparkSession, path: str, kind: str) -> DataFrame:

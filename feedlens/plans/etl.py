@@ -23,6 +23,7 @@ from feedlens.sources.events import read_feed, read_messages, read_profiles
 from feedlens.sources.schemas import SLICE_SCHEMA
 from feedlens.sources.tables import (
     ensure_slice_table,
+    finished_run,
     overwrite_partitions,
     path_exists,
     read_slices,
@@ -283,7 +284,7 @@ def read_clean_feed(
 
     Reads what the latest finished validation stored; validates first if there is none."""
     path = table or table_location(spark, source_dir, "feed_validation")
-    if validation.finished_run(spark, path) is None:
+    if finished_run(spark, path) is None:
         feed_quarantine(spark, source_dir, path)
     clean = validation.read_clean(spark, path, "feed")
     return clean.where(in_days("event_time", start_date, end_date)).withColumn("event_date", utc_date("event_time"))

@@ -8,7 +8,7 @@ ranking test of groups 1 and 2 in the second week).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.dates import in_days, utc_date
@@ -474,9 +474,10 @@ LINEARIZATION_REPORT_SQL = _linearization_sql()
 PLAN_SALT = 64
 
 
-def plan_units_daily(feed: DataFrame, plan: DataFrame, *carried: str) -> DataFrame:
+def plan_units_daily(feed: DataFrame, plan: DataFrame, *carried: str, dims: tuple[str, ...] = ()) -> DataFrame:
     """Likes and views of every planned test per (test_id, exp_group, user_id) and
     day, for its window and its two groups, with the ``carried`` columns of the plan.
+    ``dims`` are columns of the events that split the counts further.
 
     Events are first counted per group, user and day. The plan is expanded to one
     row per (test, group, day) of its windows and for each of ``PLAN_SALT`` salt
@@ -495,7 +496,7 @@ def plan_units_daily(feed: DataFrame, plan: DataFrame, *carried: str) -> DataFra
         .distinct()
     )
     daily = (
-        rows.groupBy("exp_group", "user_id", utc_date("event_time").alias("event_date"))
+        rows.groupBy("exp_group", "user_id", *dims, utc_date("event_time").alias("event_date"))
         .agg(
             F.count_if(F.col("action") == "like").alias("likes"),
             F.count_if(F.col("action") == "view").alias("views"),
@@ -506,6 +507,17 @@ def plan_units_daily(feed: DataFrame, plan: DataFrame, *carried: str) -> DataFra
     return daily.join(salted_plan, ["exp_group", "event_date", "_salt"]).drop("_salt")
 
 
+def test_sides(plan: DataFrame, moments: DataFrame) -> DataFrame:
+    """Every planned test with the moments of its two groups as structs ``a`` (control)
+    and ``b`` (treatment), null without units.
+
+    ``moments`` has a row for each test and group, as few as the plan."""
+    stats = [c for c in moments.columns if c not in ("test_id", "exp_group")]
+    side = lambda name: moments.select("test_id", F.col("exp_group").alias(f"{name}_group"), F.struct(*stats).alias(name))
+    sides = plan.withColumn("a_group", F.col("control_group")).withColumn("b_group", F.col("treatment_group"))
+    return sides.join(side("a"), ["test_id", "a_group"], "left").join(side("b"), ["test_id", "b_group"], "left")
+
+
 def plan_units(feed: DataFrame, plan: DataFrame) -> DataFrame:
     """Units of every planned test: (test_id, exp_group, user_id) with likes,
     views and CTR over that test's window and its two groups."""
@@ -562,30 +574,29 @@ def planned_tests_report(
     """Every planned comparison in one pass, with Benjamini-Hochberg across tests.
 
     Metric 'ctr' is a Welch test of user CTR; metric 'likes' is a Welch test of
-    likes linearized by the control's CTR over all units.
+    likes linearized by the control's CTR over all units. Units are aggregated once,
+    and the variance of linearized likes follows from those of likes and views.
     """
     plan = read_plan(spark, source_dir)
-    units = plan_units(read_feed(spark, source_dir), plan)
-    info = plan.select("test_id", "test_name", "kind", "metric", "control_group", "treatment_group")
-    tagged = units.join(info, "test_id")
-    control_totals = (
-        tagged.where(F.col("exp_group") == F.col("control_group"))
-        .groupBy("test_id")
-        .agg(ratio(F.sum("likes"), F.sum("views")).alias("_g"))
-    )
-    with_g = tagged.join(control_totals, "test_id", "left")
-    value = F.when(
-        F.col("metric") == "likes", F.col("likes") - F.col("_g") * F.col("views")
-    ).otherwise(F.col("ctr"))
-    side = F.when(F.col("exp_group") == F.col("control_group"), F.lit(0)).otherwise(F.lit(1))
-    long = with_g.select("test_id", side.alias("_side"), value.alias("value"))
-    tests = hypothesis.welch_t_test(long, "value", 0, 1, by=["test_id"], group_col="_side")
-    named = info.join(tests, "test_id", "left").select(
+    moments = U.ratio_moments(plan_units(read_feed(spark, source_dir), plan), ["test_id", "exp_group"])
+    rate = ratio("a.likes", "a.views")
+    by_likes = F.col("metric") == "likes"
+
+    def stats(side: str, name: str) -> list[Column]:
+        m = lambda c: F.col(f"{side}.{c}")
+        # Without a rate there are no linearized likes.
+        n = F.when(by_likes, F.when(rate.isNotNull(), m("n"))).otherwise(m("n_ctr"))
+        mean = F.when(by_likes, m("mean_likes") - rate * m("mean_views")).otherwise(m("mean_ctr"))
+        var = F.when(by_likes, U.linearized_variance(side, rate)).otherwise(m("var_ctr"))
+        return [F.coalesce(n, F.lit(0)).alias(f"n_{name}"), mean.alias(f"mean_{name}"), var.alias(f"var_{name}")]
+
+    sides = test_sides(plan, moments).select("test_id", "test_name", "kind", *stats("a", "a"), *stats("b", "b"))
+    named = hypothesis.welch_from_moments(sides).select(
         "test_id",
         "test_name",
         "kind",
-        F.coalesce("n_a", F.lit(0)).alias("n_control"),
-        F.coalesce("n_b", F.lit(0)).alias("n_treatment"),
+        F.col("n_a").alias("n_control"),
+        F.col("n_b").alias("n_treatment"),
         F.col("mean_a").alias("mean_control"),
         F.col("mean_b").alias("mean_treatment"),
         "t",

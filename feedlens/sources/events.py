@@ -44,17 +44,22 @@ def _file_columns(spark: SparkSession, files: list[str]) -> list[set[str]]:
         return list(pool.map(columns, files))
 
 
+def stored_files(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Path and modification time of each file of a table. Lists the files without reading them."""
+    files = spark.read.format("binaryFile").load(table_path(source_dir, name))
+    return files.select("path", "modificationTime")
+
+
 def _lacking(spark: SparkSession, source_dir: str, name: str) -> list[str]:
     """Declared columns that a file of a table lacks.
 
     Files found to be complete are recorded with their times beside the jobs' tables,
     so only files that are new since then are opened.
     """
-    path, columns = table_path(source_dir, name), TABLE_SCHEMAS[name].names
+    columns = TABLE_SCHEMAS[name].names
     record = table_location(spark, source_dir, f"complete_files/{name}")
     declared = F.lit(",".join(columns)).alias("columns")
-    # Lists the files; their content is not read.
-    files = spark.read.format("binaryFile").load(path).select("path", "modificationTime", declared)
+    files = stored_files(spark, source_dir, name).select("*", declared)
     if path_exists(spark, record):
         files = files.join(spark.read.schema(files.schema).parquet(record), files.columns, "left_anti")
     new = files.collect()

@@ -9,7 +9,11 @@ the previous content in place.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlens.session import reliable_checkpoint
 from feedlens.sources.schemas import SLICE_SCHEMA
@@ -23,6 +27,33 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+_FINISHED = "run long, folder string"
+
+
+def finished_run(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """Number and folder of the latest run that came to its end, if any."""
+    record = f"{path}/_finished"
+    if not path_exists(spark, record):
+        return None
+    last = spark.read.schema(_FINISHED).parquet(record).orderBy(F.desc("run")).first()
+    return (last["run"], f"{path}/{last['folder']}") if last else None
+
+
+@contextmanager
+def replacing_run(spark: SparkSession, path: str) -> Iterator[str]:
+    """The folder to which a run writes all its tables; afterwards they are the ones read.
+
+    Runs take turns between two folders, and a run counts once its completion is
+    recorded. So its tables switch together, a failed run changes nothing that readers
+    see, and at most two runs are kept. Tables are to be overwritten as a whole.
+    """
+    run, current = finished_run(spark, path) or (0, "")
+    folder = "run_b" if current.endswith("run_a") else "run_a"
+    yield f"{path}/{folder}"
+    done = spark.createDataFrame([(run + 1, folder)], _FINISHED)
+    done.coalesce(1).write.mode("append").parquet(f"{path}/_finished")
+
+
 def ensure_table(spark: SparkSession, path: str, schema, partition_cols: list[str]) -> None:
     """Create an empty partitioned table at ``path`` if nothing is there yet."""
     if not path_exists(spark, path):
