@@ -16,9 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.llm.groups import look_up
 from feedlens.session import reliable_checkpoint
 
 ASCII_WHITESPACE = " \t\n\x0b\x0c\r"
+#: Places in the map of repeated fingerprints for each of them.
+PLACES = 8
 RUN = "quotient long, remainders array<long>, counts array<long>"
 
 
@@ -126,14 +129,18 @@ def exact_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
     run_rows: int = 1_000_000,
-    map_bits: int = 27,
+    map_bits: int = 29,
 ) -> DataFrame:
     """Groups documents whose texts are equal apart from ASCII white space.
 
     One row per document: doc_id, keep_id (of the group's longest original text,
     then the smallest id), group_size, kept, text_sha256. Null texts count as
     empty. Rows that share an id and are the ones to keep are all kept; null ids
-    come after all others. ``run_rows`` is the mean size of a run of the filter.
+    come after all others. An empty table gives an empty one.
+
+    ``run_rows`` is the mean size of a run of the filter. Texts with repeated fingerprints
+    are picked with a broadcast map of 2**``map_bits`` bits at most (64 MB); where more
+    fingerprints repeat than it can tell apart, the texts are read in several passes.
     """
     bare = without_whitespace(F.col(text_column))
     texts = docs.select(
@@ -145,10 +152,17 @@ def exact_duplicates(
         texts.select("doc_id", "points", "fingerprint", F.sha2("bare", 256).alias("text_sha256"))
     )
     bits = min(30, max(0, (hashed.count() // run_rows).bit_length()))
-    repeated = repeated_fingerprints(quotient_filter(hashed.select("fingerprint"), bits), bits)
+    repeated = reliable_checkpoint(repeated_fingerprints(quotient_filter(hashed.select("fingerprint"), bits), bits))
+    places = PLACES * repeated.count()
+    passes = max(1, -(-places >> map_bits))
+    own_pass = F.pmod(F.xxhash64("fingerprint"), F.lit(passes))
+    picked = [
+        _maybe_repeated(texts.where(own_pass == n), repeated.where(own_pass == n), min(map_bits, places.bit_length()))
+        for n in range(passes)
+    ]
     # The texts themselves are the grouping key, so equal means equal in every byte.
-    equal = (
-        _maybe_repeated(texts, repeated, map_bits)
+    equal = reliable_checkpoint(
+        reduce(DataFrame.union, picked)
         .groupBy("fingerprint", "bare")
         .agg(F.count("*").alias("group_size"), F.max("points").alias("longest"))
         .where("group_size > 1")
@@ -156,13 +170,14 @@ def exact_duplicates(
     )
     key = ["fingerprint", "text_sha256"]
     groups = (
-        hashed.join(equal, key)
+        look_up(hashed, equal, key, "group_size")
         .groupBy(*key, "group_size")
         .agg(F.min(F.when(F.col("points") == F.col("longest"), F.col("doc_id"))).alias("keep_id"))
     )
+    groups = reliable_checkpoint(groups)
     own = F.col("group_size").isNull()
     return (
-        hashed.join(groups, key, "left")
+        look_up(hashed, groups, key, "group_size", "left")
         .withColumn("keep_id", F.when(own, F.col("doc_id")).otherwise(F.col("keep_id")))
         .select(
             "doc_id",

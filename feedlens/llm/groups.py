@@ -85,16 +85,33 @@ def join_sets(lowest: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             lowest[:] = lowest[lowest]
 
 
+def look_up(
+    rows: DataFrame, found: DataFrame, key: list[str], count: str, how: str = "inner", most_common: int = 1000
+) -> DataFrame:
+    """Joins each row with the one row of ``found`` that has its key.
+
+    ``count`` is the column of ``found`` with the number of rows for a key. The
+    ``most_common`` keys are broadcast, as many rows and no more; so of the keys that are
+    shuffled, none has more than one in ``most_common`` of all rows. Both inputs are read
+    repeatedly and should be stored.
+    """
+    top = F.broadcast(found.orderBy(F.desc(count), *key).limit(most_common))
+    rest = rows.join(F.broadcast(top.select(*key)), key, "left_anti")
+    return rows.join(top, key).unionByName(rest.join(found, key, how))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) of every node in ``links`` (columns a, b of type long).
 
     A component's name is its smallest node. Every step hangs a node and its
-    neighbours on the smallest of them, until each component is a star; the number of steps grows with the logarithm of
-    the longest chain. Each step ends in a reliable checkpoint.
+    neighbours on the smallest of them, until each component is a star; the number of
+    steps grows with the logarithm of the longest chain. Each step ends in a reliable
+    checkpoint.
     """
 
     def hang(edges: DataFrame) -> DataFrame:
-        smallest = edges.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
+        # Stored apart from the join, so that Spark can split a node with very many neighbours.
+        smallest = reliable_checkpoint(edges.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m")))
         moved = edges.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         return moved.union(smallest.select("a", F.col("m").alias("b"))).where("a > b").distinct()
 

@@ -136,23 +136,27 @@ def scan(text: str | None) -> tuple:
     words = (text or "").encode("utf-8", "surrogatepass").translate(WORD_BYTES).split()
     # Latin-1 keeps one character per byte.
     line = f" {b' '.join(words).decode('latin-1')} "
-    base, labels, freedom, places, tagged = set(), set(), [], [], False
+    base, labels, freedom, tagged = set(), set(), [], False
+    n_base, first, last, passed, seen = 0, len(words), -1, 0, 0
     for end, phrase in automaton().iter(line):
         if phrase == TAG:
             tagged = True
             continue
         if phrase in BASE_PHRASES:
-            places.append(line.count(" ", 0, end - len(phrase)) - 1)
+            # Matches come in the order of their ends: words are counted on from the last one.
+            passed, seen = passed + line.count(" ", seen, end), end
+            place = passed - phrase.count(" ") - 1
+            n_base, first, last = n_base + 1, min(first, place), max(last, place)
             base.add(BASE_PHRASES[phrase])
         label = BASE_PHRASES.get(phrase) or NOTICE_PHRASES[phrase]
         labels.add(label)
-        freedom.append(FREEDOM[label])
+        freedom = [min([FREEDOM[label], *freedom])]
     for expression in TAG_IN_TEXT.findall(text) if tagged else []:
         named, free = evaluate(expression)
         labels |= named
-        freedom += [free] * bool(named)
+        freedom += [free] if named else []
     return (
-        len(words), len(places), min(places, default=None), max(places, default=None),
+        len(words), n_base, first if n_base else None, last if n_base else None,
         ",".join(sorted(base)), ",".join(sorted(labels)), min(freedom, default=0.0),
     )
 

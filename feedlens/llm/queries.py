@@ -88,7 +88,7 @@ def corpus_token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     The documents enter a new table of totals as one batch of inserts."""
     table = f"{shared_dir(spark)}/token-totals-{uuid.uuid4().hex}"
     counts = token_counts.counted_documents(_table(spark, source_dir, "documents"))
-    token_counts.commit_batch(token_counts.count_changes(None, counts), table, batch="documents")
+    token_counts.commit_batches([("documents", None, counts)], table)
     return token_counts.token_totals(spark, table)
 
 

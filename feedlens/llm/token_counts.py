@@ -8,6 +8,7 @@ sum over batches, and a batch that is committed again replaces itself.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +66,12 @@ def commit_batch(changes: DataFrame, table: str, batch: str) -> None:
     rows.write.partitionBy("batch").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(table)
 
 
+def commit_batches(batches: Iterable[tuple[str, DataFrame | None, DataFrame | None]], table: str) -> None:
+    """Commits batches of (id, counts before, counts after) one after the other."""
+    for batch, before, after in batches:
+        commit_batch(count_changes(before, after), table, batch)
+
+
 def token_totals(spark: SparkSession, table: str) -> DataFrame:
     """Documents and tokens by source, language and tokenizer over all batches."""
     sums = spark.read.schema(f"{TOTALS}, batch string").parquet(table).groupBy(*KEYS)

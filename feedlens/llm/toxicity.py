@@ -112,7 +112,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, rounds: int = 50
 
 
 def fit_toxicity(
-    texts: list[tuple[str, int]], size: int = 32_768, typical: float = 10.0, precision: float = 30.0, contexts: int = 8
+    texts: list[tuple[str, int]], size: int = 4096, typical: float = 10.0, precision: float = 30.0, contexts: int = 5
 ) -> ToxicityModel:
     """Fits dictionaries, thresholds and curve to (text, label) pairs, 1 is toxic.
 

@@ -25,13 +25,18 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _cut_of(cut: np.ndarray, node: np.ndarray, level: int) -> np.ndarray:
+    """The cut of each node, or of its ancestor if the level has fewer cuts than nodes."""
+    return cut[node >> (level - (len(cut).bit_length() - 1))]
+
+
 @dataclass(frozen=True)
 class Forest:
     """Random-projection trees. ``directions`` has one row for each tree and level.
 
     ``cuts[t][level]`` holds, for every node of the level, the places between
-    which vectors go to both sides. Below the last fitted level all nodes share
-    the last row, which holds the cut over all sampled vectors.
+    which vectors go to both sides. Below the last fitted level a node uses the cut of
+    its ancestor there, along the deeper level's direction.
     """
 
     directions: np.ndarray
@@ -44,7 +49,7 @@ class Forest:
             row, node = np.arange(len(units)), np.zeros(len(units), dtype=np.int64)
             for level, cut in enumerate(levels):
                 place = units @ self.directions[tree, level]
-                low, high = cut[np.minimum(node, len(cut) - 1)].T
+                low, high = _cut_of(cut, node, level).T
                 left, right = place[row] <= high, place[row] >= low
                 row, node = np.r_[row[left], row[right]], np.r_[2 * node[left], 2 * node[right] + 1]
             rows.append(row)
@@ -59,7 +64,7 @@ class Forest:
             met[tree, 0] = True
             for level, cut in enumerate(levels):
                 places = units @ self.directions[tree, level], others @ self.directions[tree, level]
-                low, high = cut[np.minimum(node, len(cut) - 1)].T
+                low, high = _cut_of(cut, node, level).T
                 left, right = np.maximum(*places)[row] <= high, np.minimum(*places)[row] >= low
                 row, node = np.r_[row[left], row[right]], np.r_[2 * node[left], 2 * node[right] + 1]
                 met[tree, level + 1, row] = True
@@ -80,7 +85,8 @@ def grow_forest(
 
     The share ``spill`` of a node's vectors, those nearest to its median, goes
     to both sides. Nodes with fewer than ``least`` sampled vectors end the
-    fitted levels. A node stays whole where two of its vectors typically lie
+    fitted levels; deeper ones cut the vectors of these nodes along new directions, so
+    tight clusters are divided too. A node stays whole where two of its vectors typically lie
     within ``near`` of each other: a cut would part neighbours, not strangers.
     """
     draw = np.random.default_rng(seed)
@@ -88,21 +94,19 @@ def grow_forest(
     share = [0.5 - spill / 2, 0.5 + spill / 2]
     cuts = []
     for tree in range(trees):
-        node, own = np.zeros(len(sample), dtype=np.int64), []
+        node, fitted, own = np.zeros(len(sample), dtype=np.int64), 0, []
         for level in range(levels):
             place = sample @ directions[tree, level]
-            overall = np.quantile(place, share)
-            if len(sample) >> level < least:
-                own.append(overall[None, :])
-                continue
-            cut = np.tile(overall, (1 << level, 1))
-            ends = np.cumsum(np.bincount(node, minlength=1 << level))
-            for n, members in enumerate(np.split(place[np.argsort(node, kind="stable")], ends[:-1])):
-                if len(members):
-                    whole = np.sqrt(2) * members.std() < near
-                    cut[n] = np.inf if whole else np.quantile(members, share)
+            cut = np.tile(np.quantile(place, share), (1 << fitted, 1))
+            members = np.bincount(node, minlength=1 << fitted)
+            ordered, starts, some = place[np.lexsort((place, node))], np.cumsum(members) - members, members > 0
+            for side, part in enumerate(share):
+                cut[some, side] = ordered[(starts + np.rint(part * (members - 1)).astype(np.int64))[some]]
+            mean, square = (np.bincount(node, x, 1 << fitted) / np.maximum(members, 1) for x in (place, place**2))
+            cut[some & (2 * (square - mean**2) < near**2)] = np.inf
             own.append(cut)
-            node = 2 * node + (place > cut[node].mean(axis=1))
+            if len(sample) >> (fitted + 1) >= least:
+                node, fitted = 2 * node + (place > cut[node].mean(axis=1)), fitted + 1
         cuts.append(own)
     return Forest(directions, cuts)
 
@@ -124,38 +128,45 @@ def fit_forest(
     least_cosine: float,
     seed: int,
     cell_rows: int = 2000,
-    least_met: float = 0.999,
+    least_met: float = 0.9995,
 ) -> Forest:
     """A forest in which the share ``least_met`` of pairs at ``least_cosine`` meet.
 
     The closer together the vectors lie, the more cuts part near pairs. The share
     is measured on sampled vectors and partners made for them. There are at
     least ``trees`` trees, and more until enough pairs meet. The depth, at most
-    ``levels``, is the one with the least work for ``rows`` vectors: deep trees
-    have small leaves, but more of them are needed. If the trees planned for a
-    depth fall short, it gives way, down to one leaf that holds all.
+    ``levels``, and the overlap, at most ``spill``, are those with the least work for
+    ``rows`` vectors: deep trees have small leaves, but more of them are needed, and a
+    wide overlap at every level makes their leaves large again. If the trees planned
+    for a depth fall short, it gives way, down to one leaf that holds all.
     """
     near = float(np.sqrt(max(0.0, 2 - 2 * least_cosine)))
-    grow = lambda number: grow_forest(sample, levels, trees, spill, seed + number, near=near)
-    units = sample[:5000]
+    grow = lambda number, overlap: grow_forest(sample, levels, trees, overlap, seed + number, near=near)
+    # Cuts suit the vectors they were fitted to, so others tell how many pairs meet.
+    units, sample = (sample[: len(sample) // 4], sample[len(sample) // 4 :]) if len(sample) >= 400 else (sample, sample)
     others = _partners(units, least_cosine, seed)
-    forest = grow(0)
-    met = forest.together(units, others)
 
-    def planned(depth: int) -> int:
+    def trees_for(met: np.ndarray, depth: int) -> int:
         missed = 1 - met[:trees, depth].mean()
         return trees if missed <= 0 else max(trees, int(np.ceil(np.log(1 - least_met) / np.log(min(missed, 1 - 1e-6)))))
 
-    def work(depth: int) -> float:
+    def work(forest: Forest, met: np.ndarray, depth: int) -> float:
         row, leaf = forest.cut_off(depth).leaves(units)
         sizes = np.unique(leaf, return_counts=True)[1]
-        mates = (sizes**2).sum() / sizes.sum() * rows / len(units)
-        return planned(depth) * len(row) / trees * (cell_rows + mates)
-
-    depth = min(range(levels, -1, -1), key=work)
+        # A sampled vector stands for many, but is no mate of its own.
+        mates = (sizes * (sizes - 1)).sum() / sizes.sum() * rows / len(units)
+        return trees_for(met, depth) * len(row) / trees * (cell_rows + mates)
+
+    plans = []
+    for overlap in (spill, spill / 2, spill / 4):
+        forest = grow(0, overlap)
+        met = forest.together(units, others)
+        least, depth = min((work(forest, met, d), -d) for d in range(levels + 1))
+        plans.append((least, len(plans), overlap, -depth, forest, met))
+    *_, overlap, depth, forest, met = min(plans)
     while met[:, depth].any(axis=0).mean() < least_met:
-        if len(forest.cuts) < 2 * planned(depth):
-            more = grow(len(forest.cuts))
+        if len(forest.cuts) < 2 * trees_for(met, depth):
+            more = grow(len(forest.cuts), overlap)
             forest, met = forest.beside(more), np.concatenate([met, more.together(units, others)])
         else:
             depth -= 1

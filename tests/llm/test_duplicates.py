@@ -32,6 +32,15 @@ def test_connected_components_of_chains_and_stars(spark):
     assert found == {i: 1 for i in range(1, 41)} | {i: 100 for i in range(100, 140)} | {200: 200, 300: 200}
 
 
+@pytest.mark.parametrize("most_common", [0, 1, 50])
+def test_rows_are_looked_up_whether_their_key_is_common_or_not(spark, most_common):
+    rows = spark.range(100).selectExpr("if(id < 60, 7, id) as k", "id")
+    found = rows.where("id % 3 = 0").groupBy("k").count().withColumnRenamed("count", "n")
+    for how in ("inner", "left"):
+        joined = groups.look_up(rows, found, ["k"], "n", how, most_common)
+        assert sorted(joined.collect(), key=str) == sorted(rows.join(found, "k", how).select(*joined.columns).collect(), key=str)
+
+
 def test_large_groups_meet_in_bounded_cells(spark):
     rows = spark.range(50).selectExpr("id % 2 as g", "id").union(spark.range(90, 91).selectExpr("id as g", "id"))
     cells = groups.into_cells(rows, ["g"], "id", limit=4).collect()
@@ -43,8 +52,9 @@ def test_large_groups_meet_in_bounded_cells(spark):
     assert max(map(len, together.values())) < 25
 
 
-def test_exact_duplicates_match_brute_force(documents):
-    rows = exact_dedup.exact_duplicates(documents, run_rows=2, map_bits=16).collect()
+@pytest.mark.parametrize("map_bits", [16, 3])
+def test_exact_duplicates_match_brute_force(documents, map_bits):
+    rows = exact_dedup.exact_duplicates(documents, run_rows=2, map_bits=map_bits).collect()
     bare = lambda t: re.sub(r"[\x20\x09-\x0D]", "", t or "")
     texts = [(r.doc_id, r.text or "") for r in documents.collect()]
     expected = []

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -57,6 +58,13 @@ def test_licence_phrases_match_plain_search(text):
     assert licences.scan(text)[:5] == plain_scan(text)
 
 
+def test_licence_scan_takes_time_in_proportion_to_the_text():
+    phrases = "Under the MIT License, cc by nc. " * 400_000
+    started = time.monotonic()
+    assert licences.scan(phrases)[:4] == (2_800_000, 800_000, 0, 2_799_997)
+    assert time.monotonic() - started < 30
+
+
 def test_licence_expressions():
     assert licences.postfix("(MIT OR Apache-2.0) AND GPL-2.0-only WITH Classpath-exception-2.0 */") == [
         "MIT", "Apache-2.0", "or", "GPL-2.0-only", "Classpath-exception-2.0", "with", "and"]

@@ -77,3 +77,16 @@ def test_lone_pairs_in_a_cluster_are_linked(spark):
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = vectors.near_duplicate_vectors(frame, leaf_rows=6, cell_rows=50).where("n_links > 0").count()
     assert found >= 0.995 * len(rows)
+
+
+def test_comparisons_grow_little_with_the_table():
+    """From ten million to a billion vectors: less than tenfold for each vector."""
+    first, second = clustered_pairs(np.random.default_rng(12), 50_000, 0.95, 0.0)
+    compared = []
+    for rows, levels in ((10_000_000, 14), (1_000_000_000, 20)):
+        forest = vectors.fit_forest(first[:20_000], rows, levels, trees=6, spill=0.12, least_cosine=0.95, seed=2)
+        sizes = np.unique(forest.leaves(first[20_000:])[1], return_counts=True)[1]
+        compared.append((sizes * (sizes - 1)).sum() / 30_000 * rows / 30_000)
+        met = forest.together(first[20_000:24_000], second[20_000:24_000])[:, -1].any(axis=0).mean()
+        assert met >= 0.995
+    assert compared[1] < 10 * compared[0]
