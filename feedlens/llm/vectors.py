@@ -112,8 +112,9 @@ def grow_forest(
 
 
 def _partners(units: np.ndarray, cosine: float, seed: int) -> np.ndarray:
-    """For each unit vector another one at exactly the given cosine."""
-    aside = np.random.default_rng(seed).standard_normal(units.shape)
+    """For each unit vector another one at exactly the given cosine, on the way to a third,
+    so that partners lie where the vectors do."""
+    aside = np.roll(units, 1, axis=0) + 1e-6 * np.random.default_rng(seed).standard_normal(units.shape)
     aside -= (aside * units).sum(axis=1, keepdims=True) * units
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
     return cosine * units + np.sqrt(1 - cosine**2) * aside
@@ -128,7 +129,7 @@ def fit_forest(
     least_cosine: float,
     seed: int,
     cell_rows: int = 2000,
-    least_met: float = 0.9995,
+    least_met: float = 0.999,
 ) -> Forest:
     """A forest in which the share ``least_met`` of pairs at ``least_cosine`` meet.
 
