@@ -1,10 +1,10 @@
 """Structured Streaming forms of the daily tables.
 
-Both jobs read event files as they land (in arrival order) and keep a
+All jobs read event files as they land (in arrival order) and keep a
 partitioned table current, late rows included. Each micro-batch is handled in
 ``foreachBatch``:
 
-1. the batch's counts are added to the latest earlier state of each day it
+1. the batch's counts (or pieces of sessions) are added to the latest earlier state of each day it
    touches and stored as that day's state as of this batch, so a batch reads one
    state per touched day, however many batches came before;
 2. the touched days of the output table are computed from their new states, and
@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.dates import utc_date
 from feedlens.operators import activity as A
+from feedlens.operators import product as P
+from feedlens.operators import sessions
 from feedlens.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA, SLICE_SCHEMA
 from feedlens.sources.tables import (
     ensure_slice_table,
@@ -33,6 +35,7 @@ from feedlens.sources.tables import (
 )
 
 FEED_DAILY_COLUMNS = ["event_date", "dau", "views", "likes"]
+SESSION_COLUMNS = ["user_id", "session_start", "session_end", "events", "views", "likes", "messages"]
 
 
 def _landing_stream(spark: SparkSession, path: str, schema, files_per_batch: int) -> DataFrame:
@@ -76,10 +79,14 @@ class _DayStates:
             for day, place, batch in stored.groupBy("event_date", "place").agg(F.max("batch_id")).collect():
                 self.held[day][place] = batch
 
+    def merged(self, rows: DataFrame) -> DataFrame:
+        """Earlier and new rows brought together: one row per key."""
+        keys = [c for c in rows.columns if c not in self.sums]
+        return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in self.sums])
+
     def add(self, counts: DataFrame, days: list[str], batch_id: int) -> DataFrame:
         """Adds a batch's ``counts`` of ``days``; returns these days' new states."""
         spark, schema = counts.sparkSession, counts.schema
-        keys = [c for c in counts.columns if c not in self.sums]
         self._look_up(spark, days)
         earlier, places = [], {}
         for day in days:
@@ -90,7 +97,7 @@ class _DayStates:
             places[day] = 1 - latest
         if earlier:
             counts = counts.unionByName(self._read(spark, earlier, schema).select(*schema.names))
-        state = counts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in self.sums])
+        state = self.merged(counts)
         # Few files for each day, and more than one task for a large day.
         state = state.hint("rebalance", "event_date")
         second = F.col("event_date").cast("string").isin([d for d in days if places[d]])
@@ -101,6 +108,13 @@ class _DayStates:
         return self._read(spark, [self._folder(d, places[d]) for d in days], schema).select(*schema.names)
 
 
+class _DaySessions(_DayStates):
+    """Each day's sessions as of the last two batches that changed it."""
+
+    def merged(self, rows: DataFrame) -> DataFrame:
+        return sessions.merge_sessions(rows)
+
+
 def _states_of(spark: SparkSession, table: str, checkpoint: str, sums: list[str]) -> _DayStates:
     return _DayStates(f"{table}/_states/{_stream_id(spark, checkpoint)}", sums)
 
@@ -231,3 +245,48 @@ def slice_stream(
         .option("checkpointLocation", checkpoint)
     )
     return _run(builder, until_caught_up)
+
+
+def session_stream(
+    spark: SparkSession,
+    feed_landing: str,
+    message_landing: str,
+    table: str,
+    checkpoint: str,
+    files_per_batch: int = 64,
+    until_caught_up: bool = True,
+):
+    """Streaming table of sessions: each user's visits with their length and actions.
+
+    A day's state is its sessions so far, which new events extend or join; the day's
+    partition is then replaced, so no earlier version of a session remains. Read the
+    table with :func:`read_sessions`.
+    """
+    states = None
+    out_schema = "user_id long, event_date date, session_start timestamp, session_end timestamp, "
+    out_schema += "events long, views long, likes long, messages long"
+    ensure_table(spark, table, spark.createDataFrame([], out_schema).schema, ["event_date"])
+    feed = _landing_stream(spark, feed_landing, FEED_SCHEMA, files_per_batch)
+    messages = _landing_stream(spark, message_landing, MESSAGE_SCHEMA, files_per_batch)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        nonlocal states
+        days = _touched(batch)
+        if not days:
+            return
+        if states is None:
+            identity = _stream_id(batch.sparkSession, checkpoint)
+            states = _DaySessions(f"{table}/_states/{identity}", [])
+        parts = sessions.session_parts(batch.where("event_date IS NOT NULL"))
+        overwrite_partitions(states.add(parts, days, batch_id), table, ["event_date"])
+
+    builder = (
+        P.app_events(feed, messages)
+        .writeStream.foreachBatch(upsert)
+        .option("checkpointLocation", checkpoint)
+    )
+    return _run(builder, until_caught_up)
+
+
+def read_sessions(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(table).select(*SESSION_COLUMNS)

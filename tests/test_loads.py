@@ -13,6 +13,7 @@ from feedlens.sources.events import read_table
 from feedlens.sources.schemas import FEED_SCHEMA
 from feedlens.streaming import daily
 from tests.conftest import data_dir
+from tests.stores import START, feed_row, message_row, write_store
 
 
 def _rows(df):
@@ -151,6 +152,33 @@ def test_new_checkpoint_on_an_old_table_counts_everything_again(spark, scratch):
         assert [(r["dau"], r["views"]) for r in daily.read_feed_daily(spark, table).collect()] == [(5, 5)]
 
 
+def test_late_events_extend_and_join_streamed_sessions(spark, scratch):
+    minute, midnight = 60, 12 * 3600
+    # Made-up arrivals; user 1 has visits at 0 and 35 minutes until a late like joins them.
+    arrivals = [
+        ([feed_row(1, "view"), feed_row(1, "view"), feed_row(1, "View", 35 * minute), feed_row(2, "view", midnight - 1)], [message_row(3, 1)]),
+        ([feed_row(1, "like", 15 * minute), feed_row(2, "like", midnight)], [message_row(3, 1, 20 * minute)]),
+        ([], [message_row(3, 2, -21 * minute), message_row(1, 3, 60 * minute)]),
+    ]
+    table, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "checkpoint")
+    for feed, messages in arrivals:
+        write_store(spark, scratch, feed, messages)
+        # Each call goes on from the saved progress of the last one.
+        landing = [f"{scratch}/{name}.parquet" for name in ("feed_actions", "message_actions")]
+        daily.session_stream(spark, *landing, table, checkpoint, files_per_batch=1)
+    found = daily.read_sessions(spark, table)
+    at = lambda c: ((F.unix_seconds(c) - int(START.timestamp())) / minute).alias(c)
+    rows = found.select("user_id", at("session_start"), at("session_end"), "events", "views", "likes", "messages")
+    assert sorted(map(tuple, rows.collect())) == [
+        (1, 0, 35, 4, 2, 1, 0),
+        (1, 60, 60, 1, 0, 0, 1),
+        (2, 720 - 1 / 60, 720 - 1 / 60, 1, 1, 0, 0),
+        (2, 720, 720, 1, 0, 1, 0),
+        (3, -21, -21, 1, 0, 0, 1),
+        (3, 0, 20, 2, 0, 0, 2),
+    ]
+
+
 def test_slice_stream_restart_matches_batch_slices(spark, scratch):
     from feedlens.operators import activity as A
     from feedlens.sources.events import read_feed, read_messages
