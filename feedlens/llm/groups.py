@@ -116,6 +116,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         return moved.union(smallest.select("a", F.col("m").alias("b"))).where("a > b").distinct()
 
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+    # The first step reads the links several times, and finding them is most of the work.
+    edges = reliable_checkpoint(edges)
     before = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
