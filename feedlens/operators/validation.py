@@ -1,8 +1,7 @@
 """Row validation with a quarantine for rejected rows.
 
-Each row gets a ``reason`` (NULL when clean). The checked rows are written in
-one job under ``status=clean/`` (the clean table) and ``status=quarantine/``
-(the quarantine table): two tables from one scan of the events.
+Each row gets a ``reason`` (NULL when clean). The checked rows are written under
+``status=clean/`` (the clean table) and ``status=quarantine/`` (the quarantine table).
 Both switch together when a run has finished, and a failed run changes nothing.
 """
 
@@ -46,12 +45,16 @@ def new_run_id() -> str:
 
 
 def write_checked(checked: DataFrame, path: str) -> None:
-    """Write clean and rejected rows in one pass; from then on they are the ones read."""
+    """Write clean and rejected rows; from then on they are the ones read.
+
+    Each table is written in a pass of its own, which needs no memory for rows: to
+    divide them in one pass, every task would first sort all rows that it read.
+    """
     clean = F.col("reason").isNull()
-    rows = checked.withColumn("status", F.when(clean, F.lit("clean")).otherwise(F.lit("quarantine")))
     with replacing_run(checked.sparkSession, path) as folder:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("status").parquet(folder)
+        for status, rows in (("clean", checked.where(clean)), ("quarantine", checked.where(~clean))):
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.parquet(f"{folder}/status={status}")
 
 
 _SCHEMAS = {"feed": FEED_SCHEMA, "messages": MESSAGE_SCHEMA}

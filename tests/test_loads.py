@@ -13,6 +13,7 @@ from feedlens.sources.events import read_table
 from feedlens.sources.schemas import FEED_SCHEMA
 from feedlens.streaming import daily
 from tests.conftest import data_dir
+from tests.measure import task_memory
 from tests.stores import START, feed_row, message_row, write_store
 
 
@@ -279,3 +280,13 @@ def test_deliveries_of_one_event_become_one_row(spark):
     events = etl.feed_deduplicated(spark, data_dir("odd")).collect()
     assert sum(r["deliveries"] for r in events) == feed.count()
     assert len(events) == feed.select("user_id", "post_id", "action", "event_time").distinct().count()
+
+
+def test_validation_holds_no_rows_in_memory(spark, scratch):
+    rows = [feed_row(user, ("view", "like", "View")[user % 3]) for user in range(30)]
+    feed, path = spark.createDataFrame(rows, FEED_SCHEMA), os.path.join(scratch, "validated")
+    with task_memory(spark) as used:
+        validation.write_checked(validation.check_feed(feed), path)
+    assert used and max(used) == 0
+    assert validation.read_clean(spark, path, "feed").count() == 20
+    assert validation.read_rejected(spark, path, "feed").count() == 10
