@@ -290,3 +290,13 @@ def test_validation_holds_no_rows_in_memory(spark, scratch):
     assert used and max(used) == 0
     assert validation.read_clean(spark, path, "feed").count() == 20
     assert validation.read_rejected(spark, path, "feed").count() == 10
+
+
+def test_first_read_of_the_clean_feed_holds_no_rows_in_memory(spark, scratch):
+    rows = [feed_row(user, ("view", "like", "View")[user % 3]) for user in range(30)]
+    store = write_store(spark, os.path.join(scratch, "store"), rows)
+    with task_memory(spark) as used:
+        clean = etl.read_clean_feed(spark, store, table=os.path.join(scratch, "validated"))
+        clean.write.parquet(os.path.join(scratch, "read"))
+    assert used and max(used) == 0
+    assert clean.count() == 20
