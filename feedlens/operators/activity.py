@@ -67,13 +67,13 @@ def message_pairs(messages: DataFrame) -> DataFrame:
 def messenger_from_pairs(pairs: DataFrame) -> DataFrame:
     """:func:`messenger_user_daily` computed from message pairs.
 
-    Pairs are distinct per (sender key, receiver), so distinct receivers of a
-    key are simply its pairs with a receiver.
+    A pair may come in several rows (partial counts from several inputs): their
+    ``n`` add up, and each receiver or sender counts once.
     """
     with_receiver = F.col("receiver_id").isNotNull()
     sent = pairs.groupBy(*USER_KEYS).agg(
         F.coalesce(F.sum(F.when(with_receiver, F.col("n"))), F.lit(0)).cast("long").alias("messages_sent"),
-        F.count("receiver_id").alias("users_sent"),
+        F.count_distinct("receiver_id").alias("users_sent"),
     )
     received = (
         pairs.where(with_receiver)
@@ -177,10 +177,9 @@ def slices(feed: DataFrame, messages: DataFrame) -> DataFrame:
 def slices_from_partials(feed_partials: DataFrame, pair_partials: DataFrame) -> DataFrame:
     """Slice rows from partial counts staged by several inputs: feed counts
     per user key (views, likes) and message pairs (n), possibly repeated
-    across inputs. Pairs are added up first so that distinct counts stay
-    exact; repeated feed keys are added by the per-user aggregation itself."""
-    pairs = pair_partials.groupBy(*USER_KEYS, "receiver_id").agg(F.sum("n").cast("long").alias("n"))
-    return dimension_slices(user_daily_from_counts(feed_partials, pairs))
+    across inputs. The per-user aggregations add them up and keep distinct
+    counts exact, so the pairs need no shuffle of their own before."""
+    return dimension_slices(user_daily_from_counts(feed_partials, pair_partials))
 
 
 def compare_slices(right: DataFrame, stored: DataFrame) -> DataFrame:

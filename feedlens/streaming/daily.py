@@ -85,7 +85,10 @@ class _DayStates:
         return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in self.sums])
 
     def add(self, counts: DataFrame, days: list[str], batch_id: int) -> DataFrame:
-        """Adds a batch's ``counts`` of ``days``; returns these days' new states."""
+        """Adds a batch's ``counts`` of ``days``; returns these days' new states.
+
+        Keys may repeat in ``counts``: one aggregation brings them and the earlier
+        states together, so a batch's rows are shuffled once."""
         spark, schema = counts.sparkSession, counts.schema
         self._look_up(spark, days)
         earlier, places = [], {}
@@ -125,6 +128,11 @@ def _touched(batch: DataFrame) -> list[str]:
     return sorted(r["day"] for r in days.distinct().collect())
 
 
+def _one_if(action: str):
+    """1 for a row with exactly this action, else 0."""
+    return F.when(F.col("action") == action, 1).otherwise(0).cast("long")
+
+
 def _run(query_builder, trigger_once: bool):
     writer = query_builder.trigger(availableNow=True) if trigger_once else query_builder
     query = writer.start()
@@ -157,9 +165,8 @@ def feed_daily_stream(
         if not days:
             return
         states = states or _states_of(batch.sparkSession, table, checkpoint, ["views", "likes"])
-        counts = batch.where("event_date IS NOT NULL").groupBy("event_date", "user_id").agg(
-            F.count_if(F.col("action") == "view").alias("views"),
-            F.count_if(F.col("action") == "like").alias("likes"),
+        counts = batch.where("event_date IS NOT NULL").select(
+            "event_date", "user_id", _one_if("view").alias("views"), _one_if("like").alias("likes")
         )
         totals = (
             states.add(counts, days, batch_id)
@@ -227,10 +234,13 @@ def slice_stream(
         states = states or _states_of(batch.sparkSession, table, checkpoint, ["views", "likes", "n"])
         # One aggregation covers both kinds: feed rows carry no receiver, so
         # they group per user key; message rows group per (key, receiver).
-        counts = batch.where("event_date IS NOT NULL").groupBy("kind", *A.USER_KEYS, "receiver_id").agg(
-            F.count_if(F.col("action") == "view").alias("views"),
-            F.count_if(F.col("action") == "like").alias("likes"),
-            F.count("*").alias("n"),
+        counts = batch.where("event_date IS NOT NULL").select(
+            "kind",
+            *A.USER_KEYS,
+            "receiver_id",
+            _one_if("view").alias("views"),
+            _one_if("like").alias("likes"),
+            F.lit(1).cast("long").alias("n"),
         )
         state = states.add(counts, days, batch_id)
         fresh = A.slices_from_partials(

@@ -300,3 +300,14 @@ def test_first_read_of_the_clean_feed_holds_no_rows_in_memory(spark, scratch):
         clean.write.parquet(os.path.join(scratch, "read"))
     assert used and max(used) == 0
     assert clean.count() == 20
+
+
+def test_repeated_message_pairs_count_each_receiver_once(spark):
+    from feedlens.operators import activity as A
+
+    day = dt.date(2025, 3, 1)
+    rows = [(day, 1, 0, 30, "iOS", 2, 1), (day, 1, 0, 30, "iOS", 2, 3), (day, 2, 0, 30, "iOS", 1, 1)]
+    schema = "event_date date, user_id long, gender int, age int, os string, receiver_id long, n long"
+    found = A.messenger_from_pairs(spark.createDataFrame(rows, schema)).orderBy("user_id")
+    counters = ["user_id", "messages_sent", "users_sent", "messages_received", "users_received"]
+    assert [tuple(r) for r in found.select(*counters).collect()] == [(1, 4, 1, 1, 1), (2, 1, 1, 4, 1)]
